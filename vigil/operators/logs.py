@@ -45,7 +45,7 @@ def daily_success_count(logins: DataFrame) -> DataFrame:
 
 
 def time_slice(log: DataFrame, userid: str, lo: str, hi: str) -> DataFrame:
-    """One user's rows with lo < createdtime < hi, both bounds exclusive, newest first.
+    """One user's rows with lo < createdtime < hi, both bounds exclusive (unordered).
 
     Bounds are 'yyyy-MM-dd HH:mm:ss[.SSS]+hhmm' text.  Both conditions are on key
     columns, so they reach the Parquet scan.
@@ -54,7 +54,7 @@ def time_slice(log: DataFrame, userid: str, lo: str, hi: str) -> DataFrame:
     hi_t = parse_offset_time(F.lit(hi))
     return log.filter(
         (F.col("userid") == F.lit(userid)) & (F.col("createdtime") > lo_t) & (F.col("createdtime") < hi_t)
-    ).orderBy(F.col("createdtime").desc())
+    )
 
 
 def newest_first(log: DataFrame) -> DataFrame:

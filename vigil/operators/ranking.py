@@ -31,10 +31,14 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column], name
     )
     runs = tagged.groupBy("_pid", *group).agg(F.min("_local").alias("_first"), F.count("*").alias("_n"))
     w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    on = [tagged["_pid"] == runs["_pid"]] + [tagged[g].eqNullSafe(runs[g]) for g in group]
-    out = tagged.join(runs, on, "inner").select(
-        *[tagged[c] for c in df.columns],
-        (tagged["_local"] - runs["_first"] + runs["_before"] + 1).cast("int").alias(name),
+    runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).select(
+        F.col("_pid").alias("_rpid"),
+        *[F.col(g).alias(f"_rg{i}") for i, g in enumerate(group)],
+        "_first",
+        "_before",
+    )
+    on = [F.col("_pid") == F.col("_rpid")] + [F.col(g).eqNullSafe(F.col(f"_rg{i}")) for i, g in enumerate(group)]
+    return tagged.join(runs, on, "inner").select(
+        *df.columns,
+        (F.col("_local") - F.col("_first") + F.col("_before") + 1).cast("int").alias(name),
     )
-    return out

@@ -39,6 +39,18 @@ def read_messages(spark: SparkSession, path: str, topics: str | Iterable[str] |
     return _only_topics(spark.read.schema(BROKER_MESSAGES).parquet(path), topics)
 
 
+def _file_stream(reader, path: str):
+    """Stream Parquet files of a folder, or the single file `path` (other files ignored)."""
+    import os
+
+    if path.endswith(".parquet") and not path.endswith("/"):
+        parent, name = os.path.split(path.rstrip("/"))
+        local = parent[len("file:"):] if parent.startswith("file:") else parent
+        if "://" not in parent and os.path.isfile(os.path.join(local, name)):
+            return reader.option("pathGlobFilter", name).parquet(parent)
+    return reader.parquet(path)
+
+
 def stream_messages(
     spark: SparkSession,
     path: str,
@@ -53,7 +65,7 @@ def stream_messages(
     reader = spark.readStream.schema(BROKER_MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _only_topics(reader.parquet(path), topics)
+    return _only_topics(_file_stream(reader, path), topics)
 
 
 def kafka_messages(
@@ -92,4 +104,4 @@ def stream_crash_reports(spark: SparkSession, path: str, max_files_per_trigger:
     reader = spark.readStream.schema(CRASH_REPORTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return _file_stream(reader, path)
