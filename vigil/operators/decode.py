@@ -26,6 +26,8 @@ from vigil.functions.timebucket import day_offset
 from vigil.sources.schemas import CRASH_REPORT_JSON
 
 LOGIN_COLUMNS = ["user_id", "login_success", "error_id", "timestamp", "day_offset"]
+# Column order of the user_logins table that login ingest keeps (key first).
+LOGIN_TABLE_COLUMNS = ["user_id", "day_offset", "timestamp", "login_success", "error_id"]
 ERROR_COLUMNS = ["error_id", "error_msg", "error_time"]
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "timestamp"]
 CRASH_COLUMNS = ["userid", "createdtime", "doctype", "errorcode", "errorstring", "useragent"]

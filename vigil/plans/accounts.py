@@ -44,3 +44,33 @@ def apply_all(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
 def changes(spark: SparkSession, root: str) -> DataFrame:
     """The accounts table after one batch of creates and updates."""
     return apply_all(spark, root, new_run_dir(spark, "account_changes"))
+
+
+# Reference SQL (DuckDB, tables as views).
+CREATE_ACCOUNTS_SQL = """
+WITH c AS (SELECT * FROM account_requests WHERE action = 'create')
+SELECT c.req_seq, c.userid,
+       c.req_seq = min(c.req_seq) OVER (PARTITION BY c.userid) AND a.userid IS NULL AS applied
+FROM c LEFT JOIN accounts a ON a.userid = c.userid
+"""
+
+UPDATE_ACCOUNT_STATUS_SQL = """
+WITH u AS (
+  SELECT r.*, a.status AS old_status, a.userid IS NOT NULL AS known,
+         coalesce(a.userid IS NOT NULL AND a.status IS NOT DISTINCT FROM r.expect_status, false) AS qual
+  FROM account_requests r LEFT JOIN accounts a ON a.userid = r.userid
+  WHERE r.action = 'update'
+), w AS (SELECT userid, min(req_seq) AS win, arg_min(new_status, req_seq) AS new FROM u WHERE qual GROUP BY userid)
+SELECT u.req_seq, u.userid, u.qual AND u.req_seq = w.win AS applied,
+       CASE WHEN NOT u.known THEN NULL WHEN w.win IS NOT NULL THEN w.new ELSE u.old_status END AS status_after
+FROM u LEFT JOIN w ON u.userid = w.userid
+"""
+
+ACCOUNT_CHANGES_SQL = f"""
+WITH upd AS ({UPDATE_ACCOUNT_STATUS_SQL}), cr AS ({CREATE_ACCOUNTS_SQL})
+SELECT a.userid, a.email, coalesce(x.status_after, a.status) AS status, a.plan, a.created_ms
+FROM accounts a LEFT JOIN (SELECT userid, status_after FROM upd WHERE applied) x ON a.userid = x.userid
+UNION ALL
+SELECT r.userid, r.email, 'active', NULL, r.requested_ms
+FROM account_requests r JOIN cr ON cr.req_seq = r.req_seq WHERE cr.applied
+"""

@@ -119,3 +119,58 @@ def breakdown(spark: SparkSession, root: str) -> DataFrame:
 def bucket_of(ts_col: str, width_ms: int):
     """Bucket start in epoch ms of a timestamp column."""
     return bucket_start(epoch_ms(F.col(ts_col)), width_ms)
+
+
+# Reference SQL (DuckDB, tables as views).
+_LOG = cur.ERROR_LOG_CURRENT_SQL
+_LOGINS = cur.USER_LOGINS_CURRENT_SQL
+_WORDS = "regexp_extract_all(lower({c}), '[a-z0-9]+')"
+
+CRASH_COUNT_SQL = f"""
+SELECT useragent, doctype, (epoch_ms(createdtime) // 10000) * 10000 AS bucket, CAST(count(*) AS INTEGER) AS crashcount
+FROM ({_LOG}) WHERE errorcode = 'Crash' GROUP BY ALL
+"""
+
+LOGIN_COUNT_SQL = f"""
+SELECT CAST(user_id AS VARCHAR) AS userid, ("timestamp" // 10000) * 10000 AS bucket, CAST(count(*) AS INTEGER) AS logincount
+FROM ({_LOGINS}) GROUP BY ALL
+"""
+
+LOGIN_SUCCESS_COUNT_DAILY_SQL = f"""
+SELECT CAST(user_id AS VARCHAR) AS userid, ("timestamp" // 86400000) * 86400000 AS bucket,
+       CAST(count(*) AS INTEGER) AS logincount
+FROM ({_LOGINS}) WHERE login_success GROUP BY ALL
+"""
+
+# 09:00 and 11:00 UTC on 2026-02-04 in epoch milliseconds.
+TIME_SLICE_SQL = f"""
+SELECT userid, createdtime, doctype, errorcode, errorstring, useragent FROM ({_LOG})
+WHERE userid = '424242' AND epoch_ms(createdtime) > 1770195600000 AND epoch_ms(createdtime) < 1770202800000
+ORDER BY createdtime DESC
+"""
+
+NEWEST_FIRST_SQL = f"""
+SELECT userid, createdtime, CAST(row_number() OVER (PARTITION BY userid ORDER BY createdtime DESC) AS INTEGER) AS position
+FROM ({_LOG})
+"""
+
+USER_DAY_LOGINS_SQL = f"""
+SELECT "timestamp", login_success, error_id, CAST(row_number() OVER (ORDER BY "timestamp") AS INTEGER) AS position
+FROM ({_LOGINS}) WHERE user_id = 424242 AND day_offset = 20488
+"""
+
+TIME_HISTOGRAM_SQL = f"""
+SELECT (epoch_ms(createdtime) // 60000) * 60000 AS bucket, count(*) AS matches
+FROM ({_LOG}) WHERE list_contains({_WORDS.format(c='errorstring')}, 'sync') GROUP BY ALL
+"""
+
+CRASH_COUNTS_BY_GRAIN_SQL = f"""
+WITH c AS (SELECT epoch_ms(createdtime) AS ms FROM ({_LOG}) WHERE errorcode = 'Crash'),
+g(grain, w) AS (VALUES ('10s', 10000), ('1m', 60000), ('10m', 600000), ('1h', 3600000), ('1d', 86400000))
+SELECT grain, (ms // w) * w AS bucket, count(*) AS crashes FROM c, g GROUP BY ALL
+"""
+
+ERROR_BREAKDOWN_SQL = f"""
+SELECT CAST(grouping(errorcode, doctype) AS INTEGER) AS level, errorcode, doctype, count(*) AS errors
+FROM ({_LOG}) GROUP BY CUBE (errorcode, doctype)
+"""

@@ -56,7 +56,7 @@ def movies(spark: SparkSession, root: str) -> DataFrame:
 
 def logins_table(decoded_accepted: DataFrame) -> DataFrame:
     """user_logins as login ingest leaves it, one row per (user_id, day_offset, timestamp)."""
-    return latest(decoded_accepted, KEYS["user_logins"], ARRIVAL).select(*decode.LOGIN_COLUMNS)
+    return latest(decoded_accepted, KEYS["user_logins"], ARRIVAL).select(*decode.LOGIN_TABLE_COLUMNS)
 
 
 def error_msgs_table(decoded_accepted: DataFrame) -> DataFrame:
@@ -85,3 +85,46 @@ def error_msgs(spark: SparkSession, root: str) -> DataFrame:
 def decoded_reports(spark: SparkSession, root: str) -> DataFrame:
     """Every stored crash report decoded, with its reason (NULL when accepted)."""
     return decode.decode_crash_reports(read_crash_reports(spark, table_path(root, "crash_reports")))
+
+
+# Reference SQL (DuckDB, tables as views): the current rows of each stored keyed table.
+ERROR_LOG_CURRENT_SQL = """
+SELECT userid, createdtime, doctype, errorcode, errorstring, useragent, write_seq
+FROM error_log
+QUALIFY row_number() OVER (PARTITION BY userid, createdtime ORDER BY write_seq DESC) = 1
+"""
+
+USER_LOGINS_CURRENT_SQL = """
+SELECT user_id, day_offset, "timestamp", login_success, error_id, write_seq
+FROM user_logins
+QUALIFY row_number() OVER (PARTITION BY user_id, day_offset, "timestamp" ORDER BY write_seq DESC) = 1
+"""
+
+RATINGS_CURRENT_SQL = """
+SELECT movie_id, user_id, rating, "timestamp", write_seq
+FROM movie_ratings
+QUALIFY row_number() OVER (PARTITION BY movie_id, user_id ORDER BY write_seq DESC) = 1
+"""
+
+# Decoding of `::` messages in SQL: fields trimmed of characters up to U+0020.
+_FIELD = "regexp_replace(string_split(msg_value, '::')[{i}], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+_INT = "CASE WHEN regexp_full_match({f}, '[+-]?[0-9]+') THEN TRY_CAST({f} AS {t}) END"
+
+
+def _int_field(i: int, sql_type: str = "INTEGER") -> str:
+    f = _FIELD.format(i=i)
+    return _INT.format(f=f, t=sql_type)
+
+
+ERROR_MSGS_DECODED_SQL = f"""
+SELECT part_no, msg_offset, broker_time, {_int_field(1)} AS error_id, {_FIELD.format(i=2)} AS error_msg,
+       {_int_field(3, 'BIGINT')} AS error_time
+FROM broker_messages
+WHERE topic = 'error_msgs' AND msg_value IS NOT NULL AND len(string_split(msg_value, '::')) >= 3
+"""
+
+ERROR_MSGS_TABLE_SQL = f"""
+SELECT error_id, error_msg, error_time FROM ({ERROR_MSGS_DECODED_SQL})
+WHERE error_id IS NOT NULL AND error_time IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY error_id ORDER BY broker_time DESC, part_no DESC, msg_offset DESC) = 1
+"""

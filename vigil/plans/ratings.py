@@ -214,3 +214,54 @@ def refresh(spark: SparkSession, root: str) -> DataFrame:
 def upsert_table(old: DataFrame | None, new: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Upsert ordered writes by key (the last write wins)."""
     return upsert(old, new, keys, order)
+
+
+# Reference SQL (DuckDB, tables as views).
+_RATINGS = cur.RATINGS_CURRENT_SQL
+
+RATINGS_BY_MOVIE_SQL = f"""
+SELECT m.movie_id, m.categories, m.title, r.user_id, r.rating, r."timestamp"
+FROM movies m JOIN ({_RATINGS}) r ON m.movie_id = r.movie_id
+"""
+
+RATING_STATS_SQL = f"""
+SELECT movie_id, avg(rating) AS avg_rating, max(rating) AS max_rating FROM ({_RATINGS}) GROUP BY movie_id
+"""
+
+MOVIES_AVERAGE_RATINGS_SQL = f"""
+SELECT CAST(s.avg_rating AS FLOAT) AS avg_rating, s.max_rating, s.movie_id, m.categories, m.title
+FROM ({RATING_STATS_SQL}) s JOIN movies m ON s.movie_id = m.movie_id
+"""
+
+RATING_LISTS_SQL = f"""
+SELECT movie_id, list(CAST(rating AS DOUBLE) ORDER BY rating) AS ratings
+FROM ({RATINGS_BY_MOVIE_SQL}) WHERE rating IS NOT NULL GROUP BY movie_id
+"""
+
+RATINGS_BY_USER_SQL = f'SELECT rating, user_id, movie_id, "timestamp" FROM ({_RATINGS})'
+
+FILTER_COUNTS_SQL = "SELECT count(*) AS total_movies, count(*) FILTER (WHERE movie_id > 9000) AS above_9000 FROM movies"
+
+RATING_VALUE_COUNTS_SQL = f"SELECT rating, count(*) AS ratings FROM ({_RATINGS}) GROUP BY rating"
+
+MOVIE_RATING_LOOKUP_SQL = f'SELECT movie_id, user_id, rating, "timestamp" FROM ({_RATINGS}) WHERE movie_id = 102'
+
+USER_RATINGS_LOOKUP_SQL = f'SELECT movie_id, rating, "timestamp" FROM ({_RATINGS}) WHERE user_id = 424242 ORDER BY movie_id'
+
+FIRST_MOVIES_SQL = "SELECT movie_id, title, categories FROM movies ORDER BY movie_id LIMIT 20"
+
+EXPORT_RATINGS_SQL = f"SELECT user_id, rating, movie_id FROM ({_RATINGS})"
+
+# Each write lies in the six 60 s windows starting at its 10 s bucket and the five before.
+MOVING_AVERAGE_BATCH_SQL = """
+SELECT movie_id, ("timestamp" // 10000) * 10000 - k * 10000 AS window_start, count(*) AS ratings, avg(rating) AS avg_rating
+FROM movie_ratings, range(0, 6) t(k) WHERE rating IS NOT NULL GROUP BY ALL
+"""
+
+UPSERT_PARTIAL_AVERAGES_SQL = f"""
+WITH old AS (SELECT movie_id, categories AS genres FROM movies WHERE movie_id % 2 = 0),
+new AS ({MOVIES_AVERAGE_RATINGS_SQL})
+SELECT coalesce(new.movie_id, old.movie_id) AS movie_id, new.avg_rating, new.max_rating, old.genres,
+       new.title, new.categories
+FROM old FULL OUTER JOIN new ON old.movie_id = new.movie_id
+"""

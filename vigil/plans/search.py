@@ -112,3 +112,55 @@ def error_message_search(spark: SparkSession, root: str) -> DataFrame:
 def word_array(col: str):
     """Words of a column, as the index splits them."""
     return words(F.col(col))
+
+
+# Reference SQL (DuckDB, tables as views).
+_LOG = cur.ERROR_LOG_CURRENT_SQL
+_COLS = "userid, createdtime, doctype, errorcode, errorstring, useragent"
+_WORDS = "regexp_extract_all(lower({c}), '[a-z0-9]+')"
+
+SEARCH_WILDCARD_SQL = f"SELECT {_COLS} FROM ({_LOG}) WHERE useragent LIKE '%Mozilla%'"
+
+SEARCH_TERM_SQL = f"SELECT {_COLS} FROM ({_LOG}) WHERE list_contains({_WORDS.format(c='userid')}, '424242')"
+
+SEARCH_FACET_SQL = f"""
+SELECT errorcode AS value, count(*) AS hits FROM ({SEARCH_TERM_SQL})
+WHERE errorcode IS NOT NULL GROUP BY ALL ORDER BY hits DESC, value
+"""
+
+SEARCH_FACETS_MULTI_SQL = f"""
+WITH m AS (SELECT * FROM ({_LOG}) WHERE useragent LIKE '%Chrome%')
+SELECT 'doctype' AS field, doctype AS value, count(*) AS hits FROM m WHERE doctype IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT 'errorcode' AS field, errorcode AS value, count(*) AS hits FROM m WHERE errorcode IS NOT NULL GROUP BY ALL
+"""
+
+SEARCH_FUZZY_SQL = f"""
+SELECT userid, createdtime, errorstring FROM ({_LOG})
+WHERE len(list_filter({_WORDS.format(c='errorstring')}, lambda w: levenshtein(w, 'permision') <= 2)) > 0
+"""
+
+_FIELDS = ("userid", "doctype", "errorcode", "errorstring", "useragent")
+
+NGRAM_TERMS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{f}' AS field, t AS term, count(*) AS occurrences, count(DISTINCT (userid, createdtime)) AS rows
+FROM (SELECT userid, createdtime, unnest(string_split({f}, '')) AS t FROM ({_LOG}) WHERE {f} IS NOT NULL)
+WHERE regexp_full_match(t, '[a-z]') GROUP BY ALL"""
+    for f in _FIELDS
+)
+
+BUILD_POSTINGS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT DISTINCT '{f}' AS field, unnest({_WORDS.format(c=f)}) AS term, userid, createdtime
+FROM ({_LOG}) WHERE {f} IS NOT NULL"""
+    for f in _FIELDS
+)
+
+SEARCH_VIA_POSTINGS_SQL = f"""
+SELECT {_COLS} FROM ({_LOG})
+WHERE list_contains({_WORDS.format(c='errorstring')}, 'timed') AND list_contains({_WORDS.format(c='doctype')}, 'word')
+"""
+
+SEARCH_ERROR_MESSAGES_SQL = f"""
+SELECT error_id, error_msg, error_time FROM ({cur.ERROR_MSGS_TABLE_SQL})
+WHERE list_contains({_WORDS.format(c='error_msg')}, 'permission')
+"""

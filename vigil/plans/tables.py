@@ -67,3 +67,23 @@ def compact(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
 def compact_all(spark: SparkSession, root: str) -> DataFrame:
     """Compact the keyed tables into a fresh folder and report their sizes."""
     return compact(spark, root, new_run_dir(spark, "compacted"))
+
+
+# Reference SQL (DuckDB, tables as views).
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'error_log' AS table_name, count(*) AS stored_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT userid, createdtime FROM error_log)) AS current_rows FROM error_log
+UNION ALL SELECT 'user_logins', count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT user_id, day_offset, "timestamp" FROM user_logins)) FROM user_logins
+UNION ALL SELECT 'movie_ratings', count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT movie_id, user_id FROM movie_ratings)) FROM movie_ratings
+UNION ALL SELECT 'movies', count(*), (SELECT count(*) FROM (SELECT DISTINCT movie_id FROM movies)) FROM movies
+UNION ALL SELECT 'accounts', count(*), (SELECT count(*) FROM (SELECT DISTINCT userid FROM accounts)) FROM accounts
+"""
+
+COMPACT_KEYED_TABLES_SQL = f"""
+SELECT 'error_log' AS table_name, (SELECT count(*) FROM error_log) AS rows_before,
+       (SELECT count(*) FROM ({cur.ERROR_LOG_CURRENT_SQL})) AS rows_after
+UNION ALL SELECT 'user_logins', (SELECT count(*) FROM user_logins), (SELECT count(*) FROM ({cur.USER_LOGINS_CURRENT_SQL}))
+UNION ALL SELECT 'movie_ratings', (SELECT count(*) FROM movie_ratings), (SELECT count(*) FROM ({cur.RATINGS_CURRENT_SQL}))
+"""

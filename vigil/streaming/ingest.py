@@ -128,7 +128,7 @@ def _await(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
 
 # Message topics: decoder, table, columns.
 TOPIC_JOBS = {
-    "login_msgs": (decode.decode_logins, "user_logins", decode.LOGIN_COLUMNS),
+    "login_msgs": (decode.decode_logins, "user_logins", decode.LOGIN_TABLE_COLUMNS),
     "error_msgs": (decode.decode_errors, "error_msgs", decode.ERROR_COLUMNS),
     "ratings": (decode.decode_ratings, "rating_by_movie", ["movie_id", "user_id", "rating", "timestamp"]),
 }
