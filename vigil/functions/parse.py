@@ -13,7 +13,7 @@ FIELD_SEPARATOR = "::"
 
 # Characters up to U+0020 (blank, tab, line breaks and other control characters),
 # the set the JVM's String.trim removes from both ends.
-_JVM_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
+JVM_BLANKS = "".join(chr(i) for i in range(0x21))
 
 _INT_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -23,8 +23,11 @@ OFFSET_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSS]Z"
 
 
 def jvm_trim(c: Column) -> Column:
-    """Trim every character up to U+0020 from both ends, as the JVM's trim does."""
-    return F.regexp_replace(c, _JVM_TRIM, "")
+    """Trim every character up to U+0020 from both ends, as the JVM's trim does.
+
+    A character-set trim, not a regex: it runs once per field on every message.
+    """
+    return F.btrim(c, F.lit(JVM_BLANKS))
 
 
 def split_fields(value: Column) -> Column:
