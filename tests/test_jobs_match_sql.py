@@ -14,7 +14,6 @@ CASES = {
     "decode_ratings": (ingest.decoded_ratings, ingest.DECODE_RATINGS_SQL),
     "publish_logins": (ingest.login_messages, ingest.PUBLISH_LOGINS_SQL),
     "publish_errors": (ingest.error_messages, ingest.PUBLISH_ERRORS_SQL),
-    "scan_error_text": (ingest.error_text_lines, ingest.SCAN_ERROR_TEXT_SQL),
     "export_ratings_csv": (ratings.exported_ratings, ratings.EXPORT_RATINGS_SQL),
     "error_msgs": (current.error_msgs, current.ERROR_MSGS_TABLE_SQL),
     "error_log_current": (current.error_log_current, current.ERROR_LOG_CURRENT_SQL),
@@ -23,7 +22,6 @@ CASES = {
     "compact_keyed_tables": (tables.compact_all, tables.COMPACT_KEYED_TABLES_SQL),
     "table_row_counts": (tables.row_counts, tables.TABLE_ROW_COUNTS_SQL),
     "rekey_ratings_by_user": (ratings.rekey_by_user, ratings.RATINGS_BY_USER_SQL),
-    "upsert_partial_averages": (ratings.partial_averages, ratings.UPSERT_PARTIAL_AVERAGES_SQL),
     "create_accounts": (accounts.create, accounts.CREATE_ACCOUNTS_SQL),
     "update_account_status": (accounts.update_status, accounts.UPDATE_ACCOUNT_STATUS_SQL),
     "account_changes": (accounts.changes, accounts.ACCOUNT_CHANGES_SQL),

@@ -11,7 +11,7 @@ from vigil.operators import logs
 from vigil.operators.keyed import latest
 from vigil.operators.ranking import positions
 from vigil.plans import current as cur
-from vigil.sinks.store import new_run_dir, write_version
+from vigil.sinks.store import new_run_dir, read_versioned, write_version
 from vigil.sources.tables import read_table
 
 # Parameters of the dashboard lookups.
@@ -22,34 +22,81 @@ LOOKUP_DAY = 20488
 HISTOGRAM_WORD = "sync"
 
 
-def crash_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Crashes per (useragent, doctype, 10 s bucket) over the current crash log."""
-    return logs.crash_count(cur.error_log_current(spark, root))
+CRASH_COUNT_KEY = ["useragent", "doctype", "bucket"]
+LOGIN_COUNT_KEY = ["userid", "bucket"]
 
 
-def crash_counts_from_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Crash counts rebuilt from raw reports: the last arrival per key, then counted.
+def replace_buckets(counts: DataFrame, table: DataFrame | None) -> DataFrame:
+    """The count table with every bucket present in `counts` replaced by its new value.
+
+    A recount covers whole buckets, so every old row of a covered bucket goes, also
+    groups the recount no longer has.  Only the distinct buckets are shuffled against
+    the old table.
+    """
+    if table is None:
+        return counts
+    fresh = counts.select("bucket").distinct()
+    kept = table.join(fresh, "bucket", "left_anti")
+    return kept.unionByName(counts)
+
+
+def write_counts(counts: DataFrame, table_dir: str, key: list[str]) -> str:
+    """Write counts as the next version of a count table, replacing the buckets they cover.
 
-    Lateness drops nothing, so this repairs buckets a watermarked stream gave up on.
+    Rows are sorted by bucket first, so Parquet statistics let a time-range read skip
+    files; the previous version stays readable until this one is committed.
     """
+    old = read_versioned(counts.sparkSession, table_dir)
+    merged = replace_buckets(counts, old)
+    return write_version(merged, table_dir, sort_within=["bucket", *[k for k in key if k != "bucket"]])
+
+
+def crash_counts_into(spark: SparkSession, root: str, table_dir: str) -> DataFrame:
+    """Count crashes over the current crash log into the crash_count table at `table_dir`."""
+    path = write_counts(logs.crash_count(cur.error_log_current(spark, root)), table_dir, CRASH_COUNT_KEY)
+    return spark.read.parquet(path).select(*CRASH_COUNT_KEY, "crashcount")
+
+
+def crash_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes per (useragent, doctype, 10 s bucket) over the current crash log, as written."""
+    return crash_counts_into(spark, root, new_run_dir(spark, "crash_count"))
+
+
+def report_crash_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Crash counts from raw reports: decoded, the last arrival per key, then counted."""
     from vigil.operators.decode import accepted
 
     rows = latest(accepted(cur.decoded_reports(spark, root)), ["userid", "createdtime"], ["msg_offset"])
     return logs.crash_count(rows)
 
 
-def replace_buckets(counts: DataFrame, table: DataFrame | None) -> DataFrame:
-    """The count table with every bucket present in `counts` replaced by its new value."""
-    if table is None:
-        return counts
-    fresh = counts.select("bucket").distinct()
-    kept = table.join(fresh, "bucket", "left_anti")
-    return kept.unionByName(counts)
+def repair_crash_counts(spark: SparkSession, root: str, table_dir: str) -> DataFrame:
+    """Recount the buckets the raw reports cover and overwrite them in the crash_count table.
+
+    Lateness drops nothing here, so this repairs buckets a watermarked stream gave
+    up on.  Returns the rows of the covered buckets as written.
+    """
+    counts = report_crash_counts(spark, root)
+    path = write_counts(counts, table_dir, CRASH_COUNT_KEY)
+    written = spark.read.parquet(path).select(*CRASH_COUNT_KEY, "crashcount")
+    return written.join(counts.select("bucket").distinct(), "bucket", "left_semi").select(*CRASH_COUNT_KEY, "crashcount")
+
+
+def crash_counts_from_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Crash counts rebuilt from the raw reports into a crash_count table."""
+    return repair_crash_counts(spark, root, new_run_dir(spark, "crash_count"))
+
+
+def login_counts_into(spark: SparkSession, root: str, table_dir: str, width_ms: int = 10_000) -> DataFrame:
+    """Count login attempts per (userid, bucket) into the login_count table at `table_dir`."""
+    counts = logs.login_count(cur.user_logins_current(spark, root), width_ms)
+    path = write_counts(counts, table_dir, LOGIN_COUNT_KEY)
+    return spark.read.parquet(path).select(*LOGIN_COUNT_KEY, "logincount")
 
 
 def login_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Login attempts per (userid, 10 s bucket) over the current login table."""
-    return logs.login_count(cur.user_logins_current(spark, root))
+    """Login attempts per (userid, 10 s bucket) over the current login table, as written."""
+    return login_counts_into(spark, root, new_run_dir(spark, "login_count"))
 
 
 def daily_login_successes(spark: SparkSession, root: str) -> DataFrame:

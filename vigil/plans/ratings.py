@@ -37,11 +37,15 @@ def current_ratings(spark: SparkSession, root: str) -> DataFrame:
     return cur.ratings_current(spark, root).drop("write_seq")
 
 
-def with_movies(spark: SparkSession, root: str) -> DataFrame:
+def joined_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Current ratings of known movies with the movie's categories and title."""
-    return R.with_movies(cur.movies(spark, root), current_ratings(spark, root)).select(
-        "movie_id", "categories", "title", "user_id", "rating", "timestamp"
-    )
+    return R.with_movies(movies, ratings).select("movie_id", "categories", "title", "user_id", "rating", "timestamp")
+
+
+def with_movies(spark: SparkSession, root: str) -> DataFrame:
+    """Join the current ratings to the catalogue and upsert them into movies_with_ratings."""
+    df = joined_ratings(cur.movies(spark, root), current_ratings(spark, root))
+    return save_table(df, "movies_with_ratings", new_run_dir(spark, "movies_with_ratings"))
 
 
 def stats(spark: SparkSession, root: str) -> DataFrame:
@@ -50,13 +54,15 @@ def stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def average_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """Per-movie statistics joined to the catalogue, the mean narrowed to float."""
-    return R.average_ratings(R.rating_stats(current_ratings(spark, root)), cur.movies(spark, root))
+    """Per-movie statistics joined to the catalogue, written into movies_average_ratings."""
+    df = average_ratings_of(spark, root)
+    return save_table(df, "movies_average_ratings", new_run_dir(spark, "movies_average_ratings"))
 
 
 def lists(spark: SparkSession, root: str) -> DataFrame:
-    """Every non-NULL current rating of each known movie as one ascending list."""
-    return R.rating_lists(with_movies(spark, root))
+    """Every non-NULL current rating of each known movie as one ascending list, written."""
+    df = R.rating_lists(joined_ratings(cur.movies(spark, root), current_ratings(spark, root)))
+    return save_table(df, "movies_list_ratings", new_run_dir(spark, "movies_list_ratings"))
 
 
 def by_user(ratings: DataFrame) -> DataFrame:
@@ -140,26 +146,38 @@ def exported_ratings(spark: SparkSession, root: str) -> DataFrame:
     return read_csv_export(spark, path)
 
 
-def even_movies_genres(spark: SparkSession, root: str) -> DataFrame:
-    """The pre-existing averages table of the partial-upsert job: even movie ids, genres only."""
-    return cur.movies(spark, root).filter(F.col("movie_id") % 2 == 0).select(
-        "movie_id",
-        F.lit(None).cast("float").alias("avg_rating"),
-        F.lit(None).cast("float").alias("max_rating"),
-        F.col("categories").alias("genres"),
-        F.lit(None).cast("string").alias("title"),
-        F.lit(None).cast("string").alias("categories"),
-    )
+AVERAGES_COLUMNS = ["movie_id", "avg_rating", "max_rating", "genres", "title", "categories"]
 
 
-def partial_averages(spark: SparkSession, root: str) -> DataFrame:
-    """Write the five averages columns over an existing table by name, keeping `genres`."""
-    table_dir = new_run_dir(spark, "movies_averages")
-    write_version(even_movies_genres(spark, root), table_dir)
+def empty_averages(spark: SparkSession) -> DataFrame:
+    """An empty movies_average_ratings table, with the `genres` column the job never writes."""
+    schema = "movie_id bigint, avg_rating float, max_rating float, genres string, title string, categories string"
+    return spark.createDataFrame([], schema)
+
+
+def write_averages(averages: DataFrame, table_dir: str) -> str:
+    """Write five averages columns by name into the table at `table_dir`, creating it if absent.
+
+    Columns the rows do not supply (`genres`) keep their stored values, NULL for new
+    movies; supplied columns take the written values, NULLs included.
+    """
+    spark = averages.sparkSession
     existing = read_versioned(spark, table_dir)
-    merged = upsert_partial(existing, average_ratings(spark, root), ["movie_id"])
-    path = write_version(merged, table_dir)
-    return spark.read.parquet(path).select("movie_id", "avg_rating", "max_rating", "genres", "title", "categories")
+    if existing is None:
+        existing = empty_averages(spark)
+    merged = upsert_partial(existing.select(*AVERAGES_COLUMNS), averages, ["movie_id"])
+    return write_version(merged.select(*AVERAGES_COLUMNS), table_dir, sort_within=["movie_id"])
+
+
+def partial_averages_into(spark: SparkSession, root: str, table_dir: str) -> DataFrame:
+    """Write the current movie averages into the averages table at `table_dir`; the table after."""
+    path = write_averages(average_ratings_of(spark, root), table_dir)
+    return spark.read.parquet(path).select(*AVERAGES_COLUMNS)
+
+
+def average_ratings_of(spark: SparkSession, root: str) -> DataFrame:
+    """Per-movie statistics joined to the catalogue, not written."""
+    return R.average_ratings(R.rating_stats(current_ratings(spark, root)), cur.movies(spark, root))
 
 
 TABLE_KEYS = {
@@ -172,15 +190,36 @@ TABLE_KEYS = {
 _REFRESH = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
 
 
+def save_table(df: DataFrame, name: str, table_dir: str) -> DataFrame:
+    """Upsert `df` into the derived ratings table `name` at `table_dir` and read it back.
+
+    The table is created when absent.  Rows replace stored rows of the same key and
+    other stored rows stay; the averages table is written by column name, so its
+    `genres` column is left as it was.  ratings_by_user is range-partitioned by
+    (user_id, movie_id), so one user's rows sit in few files.
+    """
+    spark = df.sparkSession
+    if name == "movies_average_ratings":
+        path = write_averages(df, table_dir)
+        return spark.read.parquet(path).select(*df.columns)
+    keys = TABLE_KEYS[name]
+    old = read_versioned(spark, table_dir)
+    merged = df if old is None else _replace_keys(old.select(*df.columns), df, keys)
+    if name == "ratings_by_user":
+        merged = merged.repartitionByRange(*keys)
+    path = write_version(merged, table_dir, sort_within=keys)
+    return spark.read.parquet(path)
+
+
 def refresh_tables(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write the four derived ratings tables under `out_dir` and count their rows.
 
-    Movies and the current ratings are computed once and reused.  Each table is
-    upserted by its key into its previous version, so a rerun changes nothing.
+    The current ratings are computed once and reused by all four tables.  Each
+    table is upserted by its key into its previous version, so a rerun changes nothing.
     """
     ratings = current_ratings(spark, root).persist()
     movies = cur.movies(spark, root)
-    joined = R.with_movies(movies, ratings).select("movie_id", "categories", "title", "user_id", "rating", "timestamp")
+    joined = joined_ratings(movies, ratings)
     tables = {
         "movies_with_ratings": joined,
         "ratings_by_user": by_user(ratings),
@@ -189,23 +228,11 @@ def refresh_tables(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     }
     out = []
     for name, df in tables.items():
-        table_dir = f"{out_dir}/{name}"
-        old = read_versioned(spark, table_dir)
-        keys = TABLE_KEYS[name]
-        merged = df if old is None else _replace_keys(old, df, keys)
-        if name == "ratings_by_user":
-            merged = merged.repartitionByRange("user_id", "movie_id")
-        path = write_version(merged, table_dir, sort_within=keys)
-        out.append((name, spark.read.parquet(path).count()))
+        out.append((name, save_table(df, name, f"{out_dir}/{name}").count()))
     ratings.unpersist()
     return spark.createDataFrame(out, _REFRESH)
 
 
-def _replace_keys(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    """Upsert: rows of `new` replace rows of `old` with the same key, others are kept."""
-    return old.join(new.select(*keys), keys, "left_anti").unionByName(new)
-
-
 def refresh(spark: SparkSession, root: str) -> DataFrame:
     """Run the batch ratings job into a fresh folder and report table sizes."""
     return refresh_tables(spark, root, new_run_dir(spark, "ratings_tables"))
@@ -257,11 +284,3 @@ MOVING_AVERAGE_BATCH_SQL = """
 SELECT movie_id, ("timestamp" // 10000) * 10000 - k * 10000 AS window_start, count(*) AS ratings, avg(rating) AS avg_rating
 FROM movie_ratings, range(0, 6) t(k) WHERE rating IS NOT NULL GROUP BY ALL
 """
-
-UPSERT_PARTIAL_AVERAGES_SQL = f"""
-WITH old AS (SELECT movie_id, categories AS genres FROM movies WHERE movie_id % 2 = 0),
-new AS ({MOVIES_AVERAGE_RATINGS_SQL})
-SELECT coalesce(new.movie_id, old.movie_id) AS movie_id, new.avg_rating, new.max_rating, old.genres,
-       new.title, new.categories
-FROM old FULL OUTER JOIN new ON old.movie_id = new.movie_id
-"""

@@ -61,6 +61,7 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame | None:
 
 
 def _start(writer, name: str, checkpoint: str, cadence: str | None):
+    """Start a query with its checkpoint: available-now when `cadence` is None, else on that cadence."""
     writer = writer.queryName(name).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if cadence is None else writer.trigger(processingTime=cadence)
     return writer.start()
@@ -111,19 +112,22 @@ def current_table(
 
 
 def _await(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
-    """Wait for every query; the first failure stops the others and is raised."""
-    pending = list(queries)
-    while pending:
-        spark.streams.awaitAnyTermination()
-        spark.streams.resetTerminated()
-        for q in list(pending):
-            if not q.isActive:
-                pending.remove(q)
-                err = q.exception()
-                if err is not None:
-                    for other in pending:
-                        other.stop()
-                    raise err
+    """Run every query until it has processed all available input, then stop it.
+
+    A query on a processing-time trigger keeps its cadence while it catches up; an
+    available-now query ends by itself.  The first failure stops the other queries
+    and is raised; the checkpoints let a later run resume where each one stopped.
+    """
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
 
 
 # Message topics: decoder, table, columns.
@@ -164,11 +168,13 @@ def stream_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """rating_by_movie kept current from the rating stream (2 second cadence when live)."""
-    return run_topic(spark, root, "ratings")
+    """rating_by_movie kept current from the rating stream, on a 2 second cadence."""
+    return run_topic(spark, root, "ratings", RATINGS_CADENCE)
 
 
 TELEMETRY_TOPICS = "login_msgs, error_msgs,login_msgs"
+TELEMETRY_CADENCE = "1 second"
+RATINGS_CADENCE = "2 seconds"
 
 
 def telemetry(spark: SparkSession, root: str, out_dir: str, topics: str = TELEMETRY_TOPICS,
@@ -205,7 +211,7 @@ def telemetry(spark: SparkSession, root: str, out_dir: str, topics: str = TELEME
 
 def stream_telemetry(spark: SparkSession, root: str) -> DataFrame:
     """Login and error ingest as one job; what each topic contributed."""
-    return telemetry(spark, root, new_run_dir(spark, "stream_telemetry"))
+    return telemetry(spark, root, new_run_dir(spark, "stream_telemetry"), cadence=TELEMETRY_CADENCE)
 
 
 # Crash reports.
