@@ -21,11 +21,14 @@ _CHECKPOINT_CONF = "spark.checkpoint.dir"
 def work_root(spark: SparkSession) -> str:
     """The shared work folder: `spark.checkpoint.dir`, set here only when unset.
 
-    An unset value means a local session (tests, a laptop); then a fresh temporary
-    folder is taken and recorded in the session so later jobs share it.
+    On a cluster the setting must name shared storage, so an unset value is an
+    error there.  A local session (tests, a laptop) without it gets a fresh
+    temporary folder, recorded in the session so later jobs share it.
     """
     root = spark.conf.get(_CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(_CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {_CHECKPOINT_CONF} to a shared folder for job outputs and checkpoints")
         root = tempfile.mkdtemp(prefix="vigil-work-")
         spark.conf.set(_CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
