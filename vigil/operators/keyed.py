@@ -62,3 +62,18 @@ def upsert_partial(existing: DataFrame, updates: DataFrame, key: Sequence[str])
             cols.append(F.col(f"_old_{c}").alias(c))
     extra = [F.col(f"_new_{c}").alias(c) for c in supplied if c not in existing.columns]
     return joined.select(*cols, *extra)
+
+
+def insert_by_name(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """`rows` in the column order and types of `table`, matched by name.
+
+    Columns the rows lack become NULL; a column the table does not have is an error,
+    so a misspelt name cannot be dropped silently.
+    """
+    extra = [c for c in rows.columns if c not in table.columns]
+    if extra:
+        raise ValueError(f"columns not in the table: {extra}")
+    types = dict(table.dtypes)
+    return rows.select(
+        *[(F.col(c) if c in rows.columns else F.lit(None)).cast(types[c]).alias(c) for c in table.columns]
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vigil.functions.text import has_word
 from vigil.functions.timebucket import bucket_start, epoch_ms
 from vigil.operators import logs
-from vigil.operators.keyed import latest
+from vigil.operators.keyed import insert_by_name, latest
 from vigil.operators.ranking import positions
 from vigil.plans import current as cur
 from vigil.sinks.store import new_run_dir, read_versioned, write_version
@@ -87,6 +87,43 @@ def crash_counts_from_reports(spark: SparkSession, root: str) -> DataFrame:
     return repair_crash_counts(spark, root, new_run_dir(spark, "crash_count"))
 
 
+def reports_as_writes(spark: SparkSession, root: str, after_seq: int) -> DataFrame:
+    """Accepted crash reports as error_log writes ordered after `after_seq`.
+
+    A redelivered report (same msg_offset, identical by promise) is written once;
+    write_seq follows the reports' arrival order, so a later report of a key wins.
+    """
+    from vigil.operators.decode import accepted
+
+    reports = accepted(cur.decoded_reports(spark, root)).dropDuplicates(["msg_offset"])
+    first = reports.agg(F.min("msg_offset")).first()[0]
+    if first is None:
+        return reports.select(*cur.ERROR_LOG[:-1], F.lit(None).cast("bigint").alias("write_seq")).limit(0)
+    seq = F.lit(after_seq + 1) + F.col("msg_offset") - F.lit(first)
+    # The report's own column order differs from the table's; insertion is by name.
+    return reports.select("useragent", "errorstring", "errorcode", "doctype", "createdtime", "userid",
+                          seq.alias("write_seq"))
+
+
+def insert_reports_into(spark: SparkSession, root: str, log_dir: str) -> DataFrame:
+    """Insert the decoded crash reports into error_log by column name; the current log after.
+
+    The stored log is only read: the inserted writes are appended as a new version
+    under `log_dir`, and the current rows are the latest write per key over both.
+    """
+    stored = read_table(spark, root, "error_log").select(*cur.ERROR_LOG)
+    last = stored.agg(F.max("write_seq")).first()[0] or 0
+    writes = insert_by_name(reports_as_writes(spark, root, last), stored)
+    path = write_version(writes, log_dir)
+    log = stored.unionByName(spark.read.parquet(path))
+    return latest(log, ["userid", "createdtime"], ["write_seq"]).select(*cur.ERROR_LOG)
+
+
+def insert_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The current error_log after inserting every accepted crash report."""
+    return insert_reports_into(spark, root, new_run_dir(spark, "error_log_inserts"))
+
+
 def login_counts_into(spark: SparkSession, root: str, table_dir: str, width_ms: int = 10_000) -> DataFrame:
     """Count login attempts per (userid, bucket) into the login_count table at `table_dir`."""
     counts = logs.login_count(cur.user_logins_current(spark, root), width_ms)
