@@ -43,6 +43,20 @@ def _first_failure(value: Column, n_fields: Column, need: int, checks: list[tupl
     return reason
 
 
+def _parsed_once(decoded: DataFrame, inputs: list[str]) -> DataFrame:
+    """`decoded` with every column it added passed through a one-row generator.
+
+    Spark pushes a filter on a derived column below the projection that derives it,
+    copying the expression into the filter, and a filter shares no subexpressions:
+    `reason IS NULL` would split and parse each field again for every reference to
+    it.  A predicate on a generator's output stays above the generator, so
+    `accepted` and `rejected` test values parsed once.  The input columns stay
+    outside the generator, so filters on them still reach the scan.
+    """
+    added = [c for c in decoded.columns if c not in inputs]
+    return decoded.select(*inputs, F.inline(F.array(F.struct(*added))))
+
+
 def decode_logins(messages: DataFrame) -> DataFrame:
     """Decode `user_id::login_success::error_id::timestamp` login messages."""
     parts = split_fields(F.col("msg_value"))
@@ -66,7 +80,8 @@ def decode_logins(messages: DataFrame) -> DataFrame:
             (F.col("timestamp"), "bad_int"),
         ],
     )
-    return df.withColumn("day_offset", day_offset(F.col("timestamp"))).withColumn("reason", reason).drop("_parts")
+    df = df.withColumn("day_offset", day_offset(F.col("timestamp"))).withColumn("reason", reason).drop("_parts")
+    return _parsed_once(df, messages.columns)
 
 
 def decode_errors(messages: DataFrame) -> DataFrame:
@@ -88,7 +103,7 @@ def decode_errors(messages: DataFrame) -> DataFrame:
         3,
         [(F.col("error_id"), "bad_int"), (F.col("error_time"), "bad_int")],
     )
-    return df.withColumn("reason", reason).drop("_parts")
+    return _parsed_once(df.withColumn("reason", reason).drop("_parts"), messages.columns)
 
 
 def decode_ratings(messages: DataFrame) -> DataFrame:
@@ -113,7 +128,7 @@ def decode_ratings(messages: DataFrame) -> DataFrame:
             (F.col("timestamp"), "bad_int"),
         ],
     )
-    return df.withColumn("reason", reason).drop("_parts")
+    return _parsed_once(df.withColumn("reason", reason).drop("_parts"), messages.columns)
 
 
 def decode_crash_reports(reports: DataFrame, report_col: str = "report") -> DataFrame:
@@ -142,7 +157,7 @@ def decode_crash_reports(reports: DataFrame, report_col: str = "report") -> Data
         .when(F.col("userid").isNull(), F.lit("missing_key"))
         .when(F.col("createdtime").isNull(), F.lit("bad_time"))
     )
-    return df.withColumn("reason", reason).drop("_j")
+    return _parsed_once(df.withColumn("reason", reason).drop("_j"), reports.columns)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
