@@ -114,3 +114,31 @@ def test_rejects_and_accepted_cover_every_row(spark, data_dir):
             for f in (ingest.decoded_logins, ingest.decoded_errors, ingest.decoded_ratings, ingest.decoded_crash_reports)
         )
         assert decoded + rej.count() == msgs + reports
+
+
+def test_decode_jobs_quarantine_their_rejects(spark, tmp_path):
+    from vigil.plans import ingest
+
+    values = ["42::true::0::1770195600000", "7::yes::0::1", None, "7::true::0", "8::false::3::1770195600001"]
+    d = decode.decode_logins(_msgs(spark, "login_msgs", values))
+    out = str(tmp_path / "logins")
+    cols = ["part_no", "msg_offset", *decode.LOGIN_COLUMNS]
+    good = ingest.decode_with_quarantine(d, cols, "topic", "msg_value", out)
+    assert good.columns == cols
+    assert sorted(r.msg_offset for r in good.collect()) == [0, 4]
+    bad = ingest.quarantined(spark, out)
+    assert bad.columns == ingest.QUARANTINE_COLUMNS
+    got = {r.msg_offset: (r.source, r.raw, r.reason) for r in bad.collect()}
+    assert got == {
+        1: ("login_msgs", "7::yes::0::1", "bad_bool"),
+        2: ("login_msgs", None, "null"),
+        3: ("login_msgs", "7::true::0", "missing_field"),
+    }
+
+
+def test_decode_with_quarantine_keeps_empty_outcomes(spark, tmp_path):
+    from vigil.plans import ingest
+
+    d = decode.decode_errors(_msgs(spark, "error_msgs", []))
+    good = ingest.decode_with_quarantine(d, ["msg_offset", *decode.ERROR_COLUMNS], "topic", "msg_value", str(tmp_path / "e"))
+    assert good.count() == 0
