@@ -142,3 +142,18 @@ def test_decode_with_quarantine_keeps_empty_outcomes(spark, tmp_path):
     d = decode.decode_errors(_msgs(spark, "error_msgs", []))
     good = ingest.decode_with_quarantine(d, ["msg_offset", *decode.ERROR_COLUMNS], "topic", "msg_value", str(tmp_path / "e"))
     assert good.count() == 0
+
+
+def test_fail_mode_stops_at_a_bad_message(spark):
+    import pytest
+
+    good = decode.decode_logins(_msgs(spark, "login_msgs", ["1::true::0::5", " 2 ::FALSE::3::6"]), on_error="fail")
+    assert sorted(r.user_id for r in decode.accepted(good).collect()) == [1, 2]
+    bad = decode.decode_logins(_msgs(spark, "login_msgs", ["1::true::0::5", "7::yes::0::1"]), on_error="fail")
+    with pytest.raises(Exception, match="offset 1: bad_bool"):
+        decode.accepted(bad).collect()
+    reports = spark.createDataFrame([(9, 0, None, "{not json", T0)], CRASH_REPORTS)
+    with pytest.raises(Exception, match="report at offset 9: bad_json"):
+        decode.accepted(decode.decode_crash_reports(reports, on_error="fail")).count()
+    with pytest.raises(ValueError):
+        decode.decode_errors(_msgs(spark, "error_msgs", []), on_error="skip")

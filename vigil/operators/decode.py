@@ -5,6 +5,10 @@ message decodes, otherwise one of 'null', 'missing_field', 'bad_int', 'bad_bool'
 'bad_number', 'bad_json', 'missing_key' or 'bad_time'.  `accepted` and `rejected`
 split the result, so one decode serves both the table and the quarantine.  Decoders
 are plain projections and work on batch and streaming DataFrames alike.
+
+With `on_error="fail"` a decoder instead stops the job at the first message it
+cannot decode, naming the message and the reason; this is the strict behaviour of
+a producer-side parser that has no error handler.
 """
 
 from __future__ import annotations
@@ -43,6 +47,24 @@ def _first_failure(value: Column, n_fields: Column, need: int, checks: list[tupl
     return reason
 
 
+ON_ERROR = ("reject", "fail")
+
+
+def _on_error(reason: Column, on_error: str, where: Column) -> Column:
+    """`reason` as is when rejecting; when failing, an error raised for any reason."""
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
+    if on_error == "reject":
+        return reason
+    text = F.concat(F.lit("cannot decode "), where, F.lit(": "), reason)
+    return F.when(reason.isNotNull(), F.raise_error(text)).cast("string")
+
+
+def _message_at() -> Column:
+    return F.concat(F.lit("message at part "), F.col("part_no").cast("string"), F.lit(" offset "),
+                    F.col("msg_offset").cast("string"))
+
+
 def _parsed_once(decoded: DataFrame, inputs: list[str]) -> DataFrame:
     """`decoded` with every column it added passed through a one-row generator.
 
@@ -57,7 +79,7 @@ def _parsed_once(decoded: DataFrame, inputs: list[str]) -> DataFrame:
     return decoded.select(*inputs, F.inline(F.array(F.struct(*added))))
 
 
-def decode_logins(messages: DataFrame) -> DataFrame:
+def decode_logins(messages: DataFrame, on_error: str = "reject") -> DataFrame:
     """Decode `user_id::login_success::error_id::timestamp` login messages."""
     parts = split_fields(F.col("msg_value"))
     df = messages.withColumn("_parts", parts)
@@ -80,11 +102,12 @@ def decode_logins(messages: DataFrame) -> DataFrame:
             (F.col("timestamp"), "bad_int"),
         ],
     )
+    reason = _on_error(reason, on_error, _message_at())
     df = df.withColumn("day_offset", day_offset(F.col("timestamp"))).withColumn("reason", reason).drop("_parts")
     return _parsed_once(df, messages.columns)
 
 
-def decode_errors(messages: DataFrame) -> DataFrame:
+def decode_errors(messages: DataFrame, on_error: str = "reject") -> DataFrame:
     """Decode `error_id::error_msg::error_time` error messages.
 
     Text holding '::' shifts a word into the time field, which then fails to parse.
@@ -103,10 +126,11 @@ def decode_errors(messages: DataFrame) -> DataFrame:
         3,
         [(F.col("error_id"), "bad_int"), (F.col("error_time"), "bad_int")],
     )
+    reason = _on_error(reason, on_error, _message_at())
     return _parsed_once(df.withColumn("reason", reason).drop("_parts"), messages.columns)
 
 
-def decode_ratings(messages: DataFrame) -> DataFrame:
+def decode_ratings(messages: DataFrame, on_error: str = "reject") -> DataFrame:
     """Decode `user_id::movie_id::rating::timestamp` rating messages."""
     df = messages.withColumn("_parts", split_fields(F.col("msg_value")))
     p = F.col("_parts")
@@ -128,10 +152,11 @@ def decode_ratings(messages: DataFrame) -> DataFrame:
             (F.col("timestamp"), "bad_int"),
         ],
     )
+    reason = _on_error(reason, on_error, _message_at())
     return _parsed_once(df.withColumn("reason", reason).drop("_parts"), messages.columns)
 
 
-def decode_crash_reports(reports: DataFrame, report_col: str = "report") -> DataFrame:
+def decode_crash_reports(reports: DataFrame, report_col: str = "report", on_error: str = "reject") -> DataFrame:
     """Parse JSON crash reports into error_log fields, keeping the report as `raw`.
 
     `errorcode` defaults to 'Crash'; `createdtime` must carry a +hhmm/-hhmm offset.
@@ -157,6 +182,12 @@ def decode_crash_reports(reports: DataFrame, report_col: str = "report") -> Data
         .when(F.col("userid").isNull(), F.lit("missing_key"))
         .when(F.col("createdtime").isNull(), F.lit("bad_time"))
     )
+    where = (
+        F.concat(F.lit("report at offset "), F.col("msg_offset").cast("string"))
+        if "msg_offset" in reports.columns
+        else F.lit("report")
+    )
+    reason = _on_error(reason, on_error, where)
     return _parsed_once(df.withColumn("reason", reason).drop("_j"), reports.columns)
 
 
