@@ -35,7 +35,7 @@ def test_restart_and_replay_change_nothing(spark, data_dir):
     for _ in range(2):
         q = streaming.start_topic_ingest(spark, path, "login_msgs", out)
         q.awaitTermination()
-    logged = streaming.read_log(spark, f"{out}/user_logins")
+    logged = streaming.table_log(spark, out, "user_logins")
     assert logged.select("batch").distinct().count() == 1
     first = rows_of(streaming.current_table(spark, out, "user_logins", ["user_id", "day_offset", "timestamp"], streaming.ARRIVAL))
     streaming.write_batch_once(logged.limit(0), f"{out}/user_logins", 0)
@@ -100,3 +100,15 @@ def test_crash_count_from_reports_and_preview(spark, data_dir):
     preview = streaming.stream_preview(spark, root)
     assert 0 < preview.count() <= streaming.PREVIEW_ROWS * max(1, len(os.listdir(root)))
     assert ratings.refresh(spark, root).count() == 4
+
+
+def test_stream_quarantine_holds_the_batch_rejects(spark, data_dir):
+    root = table_dirs(data_dir)[1]
+    out = new_run_dir(spark, "quarantine_test")
+    q = streaming.start_topic_ingest(spark, table_path(root, "broker_messages"), "login_msgs", out)
+    q.awaitTermination()
+    cols = ["source", "part_no", "msg_offset", "raw", "reason"]
+    held = streaming.quarantine(spark, out, "user_logins").select(*cols)
+    expected = ingest.rejects(spark, root).filter("source = 'login_msgs'").select(*cols)
+    assert rows_of(held) == rows_of(expected)
+    assert held.count() > 0

@@ -1,9 +1,10 @@
 """Structured Streaming ingest: decode broker messages and crash reports into keyed tables.
 
 Every ingest query decodes with the same projections as the batch jobs and writes
-each micro-batch with `foreachBatch` into two append-only folders: accepted rows
-into the table's write log and rejected rows, with their reason, into the
-quarantine.  A micro-batch lands in its own `batch=<id>` folder, written once: a
+each micro-batch with `foreachBatch`, in one pass, into the table's append-only
+folder: accepted rows under `outcome=accepted` (the table's write log) and
+rejected rows, with their raw text and reason, under `outcome=rejected` (the
+quarantine).  A micro-batch lands in its own `batch=<id>` folder, written once: a
 batch replayed after a failure finds its folder committed and skips it, and the
 query checkpoint makes the source resume where it stopped, so restarts neither
 lose nor double rows.
@@ -45,12 +46,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch_once(df: DataFrame, folder: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows to `folder/batch=<id>` unless that batch is committed."""
     path = f"{folder}/batch={batch_id}"
     if _exists(df.sparkSession, f"{path}/_SUCCESS"):
         return
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -78,34 +82,64 @@ def start_keyed_ingest(
     cadence: str | None = None,
     extra: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    """Start a query logging accepted rows of `decoded` into `out_dir/<table>`.
-
-    Rejected rows go to `out_dir/quarantine/<table>`.  `cadence` is a processing-time
-    trigger such as '1 second'; None processes what is available and stops.
-    `extra(accepted_rows, batch_id)` runs after the table write of each batch.
+    """Start a query logging the rows of `decoded` into `out_dir/<table>`.
+
+    Each batch is decoded once and written once, partitioned by outcome: accepted
+    rows are the table's write log, rejected rows its quarantine (see
+    `table_log` and `quarantine`).  `cadence` is a processing-time trigger such as
+    '1 second'; None processes what is available and stops.
+    `extra(accepted_rows, batch_id)` runs after the table write of each batch, on
+    the accepted rows as written.
     """
     table_dir = f"{out_dir}/{table}"
-    quarantine = f"{out_dir}/quarantine/{table}"
     keep = list(dict.fromkeys([*columns, *order]))
+    src = F.col(source) if source in decoded.columns else F.lit(source)
+    ok = F.col("reason").isNull()
+    rows = decoded.select(
+        *keep,
+        *[c for c in ("part_no", "msg_offset") if c not in keep],
+        src.alias("source"),
+        F.when(~ok, F.col(raw_col)).alias("raw"),
+        F.col("reason"),
+        F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome"),
+    )
+    schema = rows.schema
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch_once(decode.rejected(batch, source, raw_col), quarantine, batch_id)
-        good = decode.accepted(batch).select(*keep)
-        write_batch_once(good, table_dir, batch_id)
+        write_batch_once(batch, table_dir, batch_id, ["outcome"])
         if extra is not None:
-            extra(good, batch_id)
-        batch.unpersist()
+            written = batch.sparkSession.read.schema(schema).parquet(f"{table_dir}/batch={batch_id}")
+            extra(written.filter(F.col("outcome") == ACCEPTED).select(*keep), batch_id)
 
-    writer = decoded.writeStream.foreachBatch(write)
+    writer = rows.writeStream.foreachBatch(write)
     return _start(writer, f"ingest_{table}_{abs(hash(out_dir)) % 10**8}", f"{out_dir}/_checkpoints/{table}", cadence)
 
 
+ACCEPTED = "accepted"
+REJECTED = "rejected"
+
+
+def table_log(spark: SparkSession, out_dir: str, table: str) -> DataFrame | None:
+    """Accepted writes of an ingested table, with their `batch`; None before the first batch."""
+    log = read_log(spark, f"{out_dir}/{table}")
+    if log is None:
+        return None
+    return log.filter(F.col("outcome") == ACCEPTED).drop("outcome", "source", "raw", "reason")
+
+
+def quarantine(spark: SparkSession, out_dir: str, table: str) -> DataFrame | None:
+    """Rejected messages of an ingested table as (source, part_no, msg_offset, raw, reason, batch)."""
+    log = read_log(spark, f"{out_dir}/{table}")
+    if log is None:
+        return None
+    return log.filter(F.col("outcome") == REJECTED).select(*batch_ingest.QUARANTINE_COLUMNS, "batch")
+
+
 def current_table(
     spark: SparkSession, out_dir: str, table: str, columns: Sequence[str], order: Sequence[str]
 ) -> DataFrame | None:
     """The current rows of an ingested table: the latest logged write per key."""
-    log = read_log(spark, f"{out_dir}/{table}")
+    log = table_log(spark, out_dir, table)
     if log is None:
         return None
     return latest(log, KEYS[table], [*order, "batch"]).select(*columns)
@@ -194,8 +228,8 @@ def telemetry(spark: SparkSession, root: str, out_dir: str, topics: str = TELEME
     rows = None
     for t in names:
         _, table, columns = TOPIC_JOBS[t]
-        logged = read_log(spark, f"{out_dir}/{table}")
-        rejected = read_log(spark, f"{out_dir}/quarantine/{table}")
+        logged = table_log(spark, out_dir, table)
+        rejected = quarantine(spark, out_dir, table)
         keys = current_table(spark, out_dir, table, columns, ARRIVAL)
         msgs = batch_ingest.read_messages(spark, path, t)
         row = msgs.agg(F.count("*").alias("messages")).select(
@@ -265,7 +299,7 @@ def _index_batch(good: DataFrame, out_dir: str, batch_id: int) -> None:
 
 def live_postings_of(spark: SparkSession, out_dir: str) -> DataFrame:
     """Postings of the current versions only: stale versions' postings are skipped."""
-    log = read_log(spark, f"{out_dir}/error_log")
+    log = table_log(spark, out_dir, "error_log")
     post = read_log(spark, f"{out_dir}/postings")
     cur = latest(log, ["userid", "createdtime"], [*CRASH_ORDER, "batch"]).select(
         "userid", "createdtime", "msg_offset", "batch"
