@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -225,22 +225,38 @@ def telemetry(spark: SparkSession, root: str, out_dir: str, topics: str = TELEME
     names = parse_topics(topics)
     queries = [start_topic_ingest(spark, path, t, out_dir, cadence) for t in names]
     _await(spark, queries)
-    rows = None
+    return topic_report(spark, path, out_dir, names)
+
+
+REPORT_COUNTS = ["messages", "accepted", "rejected", "keys"]
+
+
+def topic_report(spark: SparkSession, messages_path: str, out_dir: str, names: Sequence[str]) -> DataFrame:
+    """Per topic: messages stored, rows accepted and rejected by ingest, keys of its table.
+
+    One plan: each source contributes (topic, which count) rows that are summed per
+    topic after a partial aggregation, so the report is a single job whatever the
+    number of topics.
+    """
+    def tagged(df: DataFrame | None, topic: Column | str, which: str) -> list[DataFrame]:
+        if df is None:
+            return []
+        t = topic if isinstance(topic, Column) else F.lit(topic)
+        return [df.select(t.alias("topic"), *[F.lit(int(c == which)).alias(c) for c in REPORT_COUNTS])]
+
+    parts = tagged(batch_ingest.read_messages(spark, messages_path, names), F.col("topic"), "messages")
     for t in names:
         _, table, columns = TOPIC_JOBS[t]
-        logged = table_log(spark, out_dir, table)
-        rejected = quarantine(spark, out_dir, table)
-        keys = current_table(spark, out_dir, table, columns, ARRIVAL)
-        msgs = batch_ingest.read_messages(spark, path, t)
-        row = msgs.agg(F.count("*").alias("messages")).select(
-            F.lit(t).alias("topic"),
-            "messages",
-            F.lit(logged.count() if logged is not None else 0).cast("bigint").alias("accepted"),
-            F.lit(rejected.count() if rejected is not None else 0).cast("bigint").alias("rejected"),
-            F.lit(keys.count() if keys is not None else 0).cast("bigint").alias("keys"),
-        )
-        rows = row if rows is None else rows.unionByName(row)
-    return rows
+        parts += tagged(table_log(spark, out_dir, table), t, "accepted")
+        parts += tagged(quarantine(spark, out_dir, table), t, "rejected")
+        parts += tagged(current_table(spark, out_dir, table, columns, ARRIVAL), t, "keys")
+    every = spark.createDataFrame([(t,) for t in names], "topic string").select(
+        "topic", *[F.lit(0).alias(c) for c in REPORT_COUNTS]
+    )
+    rows = every
+    for part in parts:
+        rows = rows.unionByName(part)
+    return rows.groupBy("topic").agg(*[F.sum(c).cast("bigint").alias(c) for c in REPORT_COUNTS])
 
 
 def stream_telemetry(spark: SparkSession, root: str) -> DataFrame:
