@@ -64,6 +64,24 @@ def _versions(spark: SparkSession, table_dir: str) -> list[str]:
     return sorted(out)
 
 
+def next_version(spark: SparkSession, table_dir: str) -> str:
+    """Path for the next version of a table.
+
+    Numbering continues past every version folder, committed or not, so a write
+    left half done by a failed attempt is never written into again.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    n = 0
+    if fs.exists(p):
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
+                n = max(n, int(name[1:]))
+    return f"{table_dir.rstrip('/')}/v{n + 1:05d}"
+
+
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the newest committed version of a table, None when it has none."""
     v = _versions(spark, table_dir)
@@ -87,10 +105,7 @@ def write_version(
     The previous version stays readable until the new one is committed, so a job
     may read a table and write its next version in one plan.
     """
-    spark = df.sparkSession
-    existing = _versions(spark, table_dir)
-    n = int(existing[-1][1:]) + 1 if existing else 1
-    path = f"{table_dir.rstrip('/')}/v{n:05d}"
+    path = next_version(df.sparkSession, table_dir)
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
     writer = df.write.mode("errorifexists")
