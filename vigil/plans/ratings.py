@@ -214,10 +214,13 @@ def save_table(df: DataFrame, name: str, table_dir: str) -> DataFrame:
 def refresh_tables(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write the four derived ratings tables under `out_dir` and count their rows.
 
-    The current ratings are computed once and reused by all four tables.  Each
-    table is upserted by its key into its previous version, so a rerun changes nothing.
+    The current ratings are computed once and written as a staged table under
+    `out_dir/current_ratings`, which all four tables read; the staged copy is on
+    shared storage, so losing an executor does not send the job back to the
+    ratings log.  Each table is upserted by its key into its previous version, so
+    a rerun changes nothing.
     """
-    ratings = current_ratings(spark, root).persist()
+    ratings = spark.read.parquet(write_version(current_ratings(spark, root), f"{out_dir}/current_ratings"))
     movies = cur.movies(spark, root)
     joined = joined_ratings(movies, ratings)
     tables = {
@@ -229,7 +232,6 @@ def refresh_tables(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     out = []
     for name, df in tables.items():
         out.append((name, save_table(df, name, f"{out_dir}/{name}").count()))
-    ratings.unpersist()
     return spark.createDataFrame(out, _REFRESH)
 
 
