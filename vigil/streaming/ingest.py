@@ -27,12 +27,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vigil.operators import decode
-from vigil.operators.keyed import latest
+from vigil.operators import decode, lateness
+from vigil.operators.keyed import first_arrival, latest
 from vigil.operators.search import postings
+from vigil.plans import crashlog
 from vigil.plans import ingest as batch_ingest
-from vigil.sinks.store import new_run_dir
-from vigil.sources.messages import stream_crash_reports, stream_messages
+from vigil.sinks.store import new_run_dir, read_versioned, write_version
+from vigil.sources.messages import read_crash_reports, stream_crash_reports, stream_messages
 from vigil.sources.schemas import KEYS
 from vigil.sources.tables import table_path
 
@@ -374,6 +375,85 @@ def stream_crash_count(spark: SparkSession, root: str) -> DataFrame:
                           ["useragent", "doctype", "bucket", "crashcount"])
 
 
+WATERMARK_MS = 10 * 60 * 1000
+CRASH_BUCKET_MS = 10_000
+REPAIR_COLUMNS = ["useragent", "doctype", "bucket", "streamed_count", "repaired_count"]
+
+
+def crash_rows(reports: DataFrame) -> DataFrame:
+    """Accepted crash reports with errorcode 'Crash', with epoch-ms time and 10 s bucket."""
+    ms = F.unix_millis("createdtime")
+    return (
+        decode.accepted(decode.decode_crash_reports(reports))
+        .filter(F.col("errorcode") == "Crash")
+        .withColumn("event_ms", ms)
+        .withColumn("bucket", ms - F.pmod(ms, F.lit(CRASH_BUCKET_MS)))
+    )
+
+
+def late_crash_buckets(crashes: DataFrame, delay_ms: int = WATERMARK_MS) -> DataFrame:
+    """Distinct buckets holding a crash that may have arrived after the watermark passed it."""
+    return lateness.possibly_late(crashes, "event_ms", "msg_offset", delay_ms).select("bucket").distinct()
+
+
+def exact_crash_counts(crashes: DataFrame) -> DataFrame:
+    """What the crash-count stream would hold had it dropped nothing: first arrival per key, counted."""
+    firsts = first_arrival(crashes, ["userid", "createdtime"], ["msg_offset"])
+    return firsts.groupBy("useragent", "doctype", "bucket").agg(F.count("*").cast("int").alias("crashcount"))
+
+
+CRASH_ROW_COLUMNS = ["msg_offset", "userid", "createdtime", "useragent", "doctype", "event_ms", "bucket"]
+
+
+def repair_late_buckets(streamed: DataFrame, reports: DataFrame, table_dir: str, staging_dir: str) -> DataFrame:
+    """Recount the buckets the stream may have cut short and report the rows that changed.
+
+    `streamed` is the crash_count table as the stream left it; it becomes one
+    version of the table at `table_dir` and the repaired table the next.  The
+    reports are decoded once into a narrow staged table under `staging_dir`
+    (without the stack traces), which both the search for late buckets and the
+    recount read.  Only reports in late buckets are recounted: every row of a key
+    falls in one bucket, because the key holds createdtime.  Returns one row per
+    changed (useragent, doctype, bucket), with the counts before and after (NULL
+    where absent).
+    """
+    spark = streamed.sparkSession
+    write_version(streamed.select(*crashlog.CRASH_COUNT_KEY, "crashcount"), table_dir)
+    crashes = spark.read.parquet(write_version(crash_rows(reports).select(*CRASH_ROW_COLUMNS), staging_dir))
+    late = late_crash_buckets(crashes)
+    recount = exact_crash_counts(crashes.join(late, "bucket", "left_semi"))
+    before = read_versioned(spark, table_dir)
+    after = spark.read.parquet(crashlog.write_counts(recount, table_dir, crashlog.CRASH_COUNT_KEY))
+    key = [F.coalesce(F.col(f"b.{k}"), F.col(f"a.{k}")).alias(k) for k in crashlog.CRASH_COUNT_KEY]
+    cond = [F.col(f"b.{k}").eqNullSafe(F.col(f"a.{k}")) for k in crashlog.CRASH_COUNT_KEY]
+    pairs = (
+        before.join(late, "bucket", "left_semi").alias("b")
+        .join(after.join(late, "bucket", "left_semi").alias("a"), cond, "full_outer")
+    )
+    return pairs.filter(~F.col("b.crashcount").eqNullSafe(F.col("a.crashcount"))).select(
+        *key, F.col("b.crashcount").alias("streamed_count"), F.col("a.crashcount").alias("repaired_count")
+    )
+
+
+def crash_count_late_repair_into(spark: SparkSession, reports_path: str, out_dir: str,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream crash counts from the report files at `reports_path`, then repair late buckets."""
+    reports = stream_crash_reports(spark, reports_path, max_files_per_trigger)
+    _await(spark, [start_update_log(crash_count_stream(reports), out_dir, "crash_count")])
+    streamed = latest_updates(spark, out_dir, "crash_count", crashlog.CRASH_COUNT_KEY,
+                              [*crashlog.CRASH_COUNT_KEY, "crashcount"])
+    raw = read_crash_reports(spark, reports_path)
+    return repair_late_buckets(streamed, raw, f"{out_dir}/crash_count_table", f"{out_dir}/crash_rows").select(
+        *REPAIR_COLUMNS
+    )
+
+
+def crash_count_late_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Crash counts from the stream, with buckets that received late reports recounted."""
+    out_dir = new_run_dir(spark, "crash_count_late_repair")
+    return crash_count_late_repair_into(spark, table_path(root, "crash_reports"), out_dir)
+
+
 def login_count_stream(messages: DataFrame) -> DataFrame:
     """Streaming login attempts per (userid, 10 s bucket) with a 10 minute watermark."""
     logins = decode.accepted(decode.decode_logins(messages)).withColumn(
