@@ -26,8 +26,9 @@ def prior_max(df: DataFrame, value_col: str, order_col: str, block: int = ARRIVA
     order values: the running maximum inside a block is a window over that block
     alone, and the maximum over earlier blocks is a running maximum over the
     per-block maxima, one row per block (one row per million arrivals by default,
-    so that single-task window stays small at any scale).  Rows with equal order values are assumed
-    to be identical repeats.  `prior_max` is NULL for the first arrival.
+    so that single-task window stays small at any scale).  Rows with equal order
+    values are assumed to be identical repeats.  `prior_max` is NULL for the first
+    arrival.
     """
     # The block is named by its first order value, exact for any bigint.
     keyed = df.withColumn("_blk", F.col(order_col) - F.pmod(F.col(order_col), F.lit(block).cast("bigint")))
