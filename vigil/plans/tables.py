@@ -59,7 +59,9 @@ def compact(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     rows = []
     for name, columns in COMPACTED.items():
         stored = read_table(spark, root, name)
-        path = write_version(cur.current(stored, name, columns), f"{out_dir}/{name}")
+        # Sorted by key within each file, so Parquet statistics let key lookups skip row groups;
+        # the choice of the current row already sorts by key, so this adds no sort.
+        path = write_version(cur.current(stored, name, columns), f"{out_dir}/{name}", sort_within=KEYS[name])
         rows.append((name, stored.count(), spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, _SIZES)
 
