@@ -89,6 +89,15 @@ def test_prior_max_matches_a_running_maximum(spark):
     assert got == want
 
 
+def test_prior_max_keeps_large_offsets_apart(spark):
+    # Offsets near the top of the bigint range keep their order and their blocks.
+    base = 2**62
+    values = [(base + 1, 10), (base + 2, 30), (base + 3, 20), (base + 2**20 + 1, 5)]
+    df = spark.createDataFrame(values, "o long, v long")
+    got = sorted((r["o"], r["prior_max"]) for r in prior_max(df, "v", "o").collect())
+    assert got == [(base + 1, None), (base + 2, 10), (base + 3, 30), (base + 2**20 + 1, 30)]
+
+
 def test_possibly_late_flags_rows_behind_an_earlier_maximum(spark):
     df = spark.createDataFrame([(1, 100), (2, 50), (3, 95), (4, 200), (5, 101), (6, 150)], "o long, t long")
     late = sorted(r["o"] for r in possibly_late(df, "t", "o", delay_ms=10).collect())
