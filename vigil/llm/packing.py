@@ -8,6 +8,7 @@ with free space; their pieces are dealt into new groups together and packed agai
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from array import array
@@ -26,7 +27,7 @@ CAPACITY = 2048
 END_OF_TEXT = 0
 GROUP_ROWS = 50_000
 ROUNDS = 3
-_BEFORE_MARK = re.compile(r"(?<=[^\W\d_])(?=[.,!%$&*#])")
+_MARK_AFTER_LETTER = re.compile(r"[.,!%$&*#](?<=[^\W\d_].)")
 _KNOWN_PARTS = 400_000
 
 
@@ -39,6 +40,7 @@ class TokenBytes:
     """
 
     def __init__(self, tokenizer_path: str, most: int = _KNOWN_PARTS):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.most = most
         self.known: dict[str, bytes] = {}
@@ -46,18 +48,27 @@ class TokenBytes:
     def of(self, text: str) -> bytes:
         if "\u03a3" not in text and "\u0130" not in text:  # their lower case depends on context or is longer
             text = text.lower()
-        parts = _BEFORE_MARK.sub(" ", text.replace("\n", " ")).split(" ")
-        known, rare = self.known, {}
-        if new := [part for part in set(parts) if part not in known]:
-            found = self.tokenizer.encode_batch(new, add_special_tokens=False)
-            ids = {part: array("I", e.ids).tobytes() for part, e in zip(new, found, strict=True)}
-            if len(known) + len(ids) <= self.most:
-                known.update(ids)
-            else:
-                rare = ids
-        if rare:
-            return b"".join([known[part] if part in known else rare[part] for part in parts])
-        return b"".join(map(known.__getitem__, parts))
+        parts = _MARK_AFTER_LETTER.sub(r" \g<0>", text.replace("\n", " ")).split(" ")
+        ids = list(map(self.known.get, parts))
+        missing, at = [], -1
+        for _ in range(ids.count(None)):
+            at = ids.index(None, at + 1)
+            missing.append(at)
+        if missing:
+            new = self.encoded({parts[i] for i in missing})
+            if len(self.known) + len(new) <= self.most:
+                self.known |= new
+            for i in missing:
+                ids[i] = new[parts[i]]
+        return b"".join(ids)
+
+    def encoded(self, parts: set[str]) -> dict[str, bytes]:
+        """Ids of parts by the tokenizer; a word of plain letters goes straight to its merges."""
+        words = [part for part in parts if part.isascii() and part.islower() and part.isalpha()]
+        ids = {word: array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes() for word in words}
+        rest = list(parts - ids.keys())
+        found = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        return ids | {part: array("I", e.ids).tobytes() for part, e in zip(rest, found, strict=True)}
 
 
 @cache
