@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, functions as F
 
 SEGMENT_CHARS = 1 << 20
 _MOST_STRINGS = 64
+_OUTPUT_ROWS = 500
 Query = frozenset[frozenset[str]]
 
 
@@ -180,16 +181,19 @@ def redacted(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     Overlapping secrets are replaced as one, by the kind of the first.  Null texts stay null.
     """
 
+    def cleaned(text: str | None, spans: list[tuple[int, int, str]]) -> str | None:
+        parts, done = [], 0
+        for start, end, kind in spans:
+            if start >= done:
+                parts += [text[done:start], f"[{kind}]"]
+            done = max(done, end)
+        return "".join([*parts, text[done:]]) if spans else text
+
     @F.pandas_udf("string")
-    def clean(text: pd.Series) -> pd.Series:
-        out = []
-        for t, spans in zip(text, find_spans(text.fillna("").tolist(), rules), strict=True):
-            parts, done = [], 0
-            for start, end, kind in spans:
-                if start >= done:
-                    parts += [t[done:start], f"[{kind}]"]
-                done = max(done, end)
-            out.append(t if not spans else "".join([*parts, t[done:]]))
-        return pd.Series(out)
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            for at in range(0, len(batch), _OUTPUT_ROWS):  # few new texts in memory at once
+                texts = batch.iloc[at : at + _OUTPUT_ROWS]
+                yield pd.Series(list(map(cleaned, texts, find_spans(texts.fillna("").tolist(), rules))), dtype=object)
 
     return docs.withColumn("text", clean("text"))

@@ -25,7 +25,7 @@ MAX_BITS = 2
 TILE_ROWS = 2048
 _SEED = 42
 _BLOCK = 1 << 16
-_PAIRS = 1 << 22
+_PAIRS = 1 << 19
 
 
 def fingerprint(text: str | None, words: int = WORDS) -> int:
