@@ -18,6 +18,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
@@ -85,21 +86,22 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     as little-endian unsigned 32-bit numbers, and `ids` holds those bytes.
     """
 
-    def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = token_bytes(tokenizer_path)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
-        for part in parts:
+        for batch in batches:
             rows = []
-            for doc_id, text in zip(part["doc_id"], part["text"], strict=True):
-                ids = tokens.of(text or "") + end
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                ids = tokens.of(text.as_py() or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own), *[own] * keep_ids))
-            frame = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids])
-            yield frame.astype({"doc_id": part["doc_id"].dtype}) if part["doc_id"].dtype != object else frame
+                    rows.append((doc_id.as_py(), piece, at // 4, len(own) // 4, zlib.crc32(own), *[own] * keep_ids))
+            kinds = [batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * keep_ids]
+            columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
+            yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids)
+    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids)
 
 
 def least_sequences(lengths: np.ndarray, capacity: int = CAPACITY) -> int:

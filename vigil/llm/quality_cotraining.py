@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
@@ -72,9 +73,10 @@ class QualityModel:
 def logits_of(model: QualityModel):
     """A column function of (text, source, lang) giving both views' calibrated log-odds of good quality."""
 
-    @F.pandas_udf("content double, metadata double")
-    def score(text: pd.Series, source: pd.Series, lang: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.logits(*row) for row in zip(text, source, lang, strict=True)], columns=VIEWS)
+    @F.arrow_udf("content double, metadata double")
+    def score(text: pa.Array, source: pa.Array, lang: pa.Array) -> pa.Array:
+        scores = np.array([model.logits(*(x.as_py() for x in row)) for row in zip(text, source, lang, strict=True)], float).reshape(-1, 2)
+        return pa.StructArray.from_arrays([pa.array(column) for column in scores.T], VIEWS)
 
     return score("text", "source", "lang")
 

@@ -19,6 +19,7 @@ from re import _parser as syntax
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 SEGMENT_CHARS = 1 << 20
@@ -189,11 +190,11 @@ def redacted(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
             done = max(done, end)
         return "".join([*parts, text[done:]]) if spans else text
 
-    @F.pandas_udf("string")
-    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for at in range(0, len(batch), _OUTPUT_ROWS):  # few new texts in memory at once
-                texts = batch.iloc[at : at + _OUTPUT_ROWS]
-                yield pd.Series(list(map(cleaned, texts, find_spans(texts.fillna("").tolist(), rules))), dtype=object)
+            for at in range(0, len(batch), _OUTPUT_ROWS):  # few texts as Python strings at once
+                texts = batch.slice(at, _OUTPUT_ROWS).to_pylist()
+                yield pa.array(map(cleaned, texts, find_spans([t or "" for t in texts], rules)), pa.string())
 
     return docs.withColumn("text", clean("text"))

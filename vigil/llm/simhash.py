@@ -14,6 +14,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -54,9 +55,9 @@ def fingerprint(text: str | None, words: int = WORDS) -> int:
 def fingerprints(words: int = WORDS):
     """A column function giving the fingerprint of a text as a signed long."""
 
-    @F.pandas_udf("long")
-    def of(text: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, words) for t in text], np.uint64).view(np.int64))
+    @F.arrow_udf("long")
+    def of(text: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(t.as_py(), words) for t in text], np.uint64).view(np.int64))
 
     return of
 
