@@ -118,7 +118,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, ro
             def dot(features: pd.Series, amounts: pd.Series) -> pd.Series:
                 return pd.Series([float(a @ w[f] + w[-1]) for f, a in zip(features, amounts, strict=True)], dtype=float)
 
-            return dot(f"{VIEWS[view]}.features", f"{VIEWS[view]}.amounts")
+            # Marked so that a filter on the score reuses it instead of running the function again.
+            return dot.asNondeterministic()(f"{VIEWS[view]}.features", f"{VIEWS[view]}.amounts")
 
         return rows.withColumns({"content_logit": of(0), "metadata_logit": of(1)})
 
