@@ -2,8 +2,9 @@
 
 Documents are cut into pieces of at most one sequence.  Each group of pieces is packed by
 best-fit decreasing, and lower bounds from dual-feasible functions tell how few sequences the
-group can need.  A group that meets its bound is done.  The others give up their sequences
-with free space; their pieces are dealt into new groups together and packed again.
+group can need.  A group that meets its bound is done, but for a sequence left half empty.  The
+others give up their sequences with free space.  Pieces given up are dealt into new groups
+together and packed again.
 """
 
 from __future__ import annotations
@@ -147,8 +148,7 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY, group_rows: int = GROUP_
     """Add `sequence_id` and `offset` to every row of `pieces` (length from 1 to `capacity`).
 
     Pieces of a sequence follow each other from offset 0 without gaps.  Groups hold about
-    `group_rows` pieces, whatever the number of documents.  After the first round only pieces of
-    sequences with free space, in groups above their bound, are packed again.
+    `group_rows` pieces, whatever the number of documents.
     """
     placed_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long, settled boolean"
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset", "settled")]
@@ -159,8 +159,9 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY, group_rows: int = GROUP_
             lengths = part["length"].to_numpy(np.int64)
             sequence, offset = best_fit(lengths, capacity)
             made = int(sequence.max()) + 1
-            full = np.bincount(sequence, lengths) == capacity
-            settled = full[sequence] | (number == last) | (made == least_sequences(lengths, capacity))
+            filled = np.bincount(sequence, lengths)[sequence]
+            certified = made == least_sequences(lengths, capacity)
+            settled = (filled == capacity) | (number == last) | (certified & (2 * filled >= capacity))
             return part.drop(columns="group").assign(sequence_id=(number << 56) + (int(key[0]) << 24) + sequence, offset=offset, settled=settled)
 
         return pack
