@@ -22,7 +22,14 @@ def bucket_start(ms: Column, width_ms: int) -> Column:
     return ms - F.pmod(ms, w)
 
 
+def as_time_ms(ms: Column) -> Column:
+    """Epoch milliseconds that a timestamp can hold, else NULL."""
+    most = F.lit((1 << 63) // 1000 - 1)
+    return F.when(ms.between(-most, most), ms)
+
+
 def day_offset(ms: Column) -> Column:
-    """UTC days since 1970-01-01 of an epoch-ms value: floor(ms / 86400000)."""
+    """UTC days since 1970-01-01 of an epoch-ms value: floor(ms / 86400000); NULL beyond the range of timestamps."""
     d = F.lit(MS_PER_DAY).cast("bigint")
-    return ((ms - F.pmod(ms, d)) / d).cast("int")
+    held = as_time_ms(ms)
+    return ((held - F.pmod(held, d)) / d).cast("int")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from vigil.functions.parse import (
     field,
@@ -26,7 +27,7 @@ from vigil.functions.parse import (
     parse_offset_time,
     split_fields,
 )
-from vigil.functions.timebucket import day_offset
+from vigil.functions.timebucket import as_time_ms, day_offset
 from vigil.sources.schemas import CRASH_REPORT_JSON
 
 LOGIN_COLUMNS = ["user_id", "login_success", "error_id", "timestamp", "day_offset"]
@@ -100,6 +101,7 @@ def decode_logins(messages: DataFrame, on_error: str = "reject") -> DataFrame:
             (F.col("login_success"), "bad_bool"),
             (F.col("error_id"), "bad_int"),
             (F.col("timestamp"), "bad_int"),
+            (as_time_ms(F.col("timestamp")), "bad_time"),
         ],
     )
     reason = _on_error(reason, on_error, _message_at())
@@ -150,6 +152,7 @@ def decode_ratings(messages: DataFrame, on_error: str = "reject") -> DataFrame:
             (F.col("movie_id"), "bad_int"),
             (F.col("rating"), "bad_number"),
             (F.col("timestamp"), "bad_int"),
+            (as_time_ms(F.col("timestamp")), "bad_time"),
         ],
     )
     reason = _on_error(reason, on_error, _message_at())
@@ -161,10 +164,14 @@ def decode_crash_reports(reports: DataFrame, report_col: str = "report", on_erro
 
     `errorcode` defaults to 'Crash'; `createdtime` must carry a +hhmm/-hhmm offset.
     """
+    # Parsed as an array, the text must be one whole JSON value: anything after it is an error.
     parsed = F.from_json(
-        F.col(report_col), CRASH_REPORT_JSON, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+        F.concat(F.lit("["), F.col(report_col), F.lit("]")),
+        ArrayType(CRASH_REPORT_JSON),
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"},
     )
-    df = reports.withColumn("_j", parsed)
+    df = reports.withColumn("_values", parsed)
+    df = df.withColumn("_j", F.when(F.size("_values") == 1, F.get("_values", F.lit(0)))).drop("_values")
     j = F.col("_j")
     df = df.select(
         "*",

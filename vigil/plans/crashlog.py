@@ -52,8 +52,12 @@ def write_counts(counts: DataFrame, table_dir: str, key: list[str]) -> str:
 
 
 def crash_counts_into(spark: SparkSession, root: str, table_dir: str) -> DataFrame:
-    """Count crashes over the current crash log into the crash_count table at `table_dir`."""
-    path = write_counts(logs.crash_count(cur.error_log_current(spark, root)), table_dir, CRASH_COUNT_KEY)
+    """Count crashes over the current crash log into the crash_count table at `table_dir`.
+
+    The whole log is counted, so the whole table is replaced: a bucket without a crash left goes.
+    """
+    counts = logs.crash_count(cur.error_log_current(spark, root))
+    path = write_version(counts, table_dir, sort_within=["bucket", "useragent", "doctype"])
     return spark.read.parquet(path).select(*CRASH_COUNT_KEY, "crashcount")
 
 

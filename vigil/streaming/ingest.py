@@ -22,6 +22,7 @@ newest update per group is the group's value.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,13 +154,14 @@ def _await(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
     available-now query ends by itself.  The first failure stops the other queries
     and is raised; the checkpoints let a later run resume where each one stopped.
     """
-    try:
-        for q in queries:
-            q.processAllAvailable()
-    finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
+    with ThreadPoolExecutor(len(queries)) as waiting:
+        try:
+            for caught_up in as_completed([waiting.submit(q.processAllAvailable) for q in queries]):
+                caught_up.result()
+        finally:
+            for q in queries:
+                if q.isActive:
+                    q.stop()
     for q in queries:
         if q.exception() is not None:
             raise q.exception()
@@ -273,14 +275,15 @@ CRASH_ORDER = ["msg_offset"]
 def start_archive(reports: DataFrame, archive_dir: str, checkpoint: str, cadence: str | None = None) -> StreamingQuery:
     """Archive every raw report, parsed or not, partitioned by received day.
 
-    A redelivered record (same msg_offset, identical by promise) is dropped within a
-    one day watermark on broker_time, which bounds the dedup state; the file sink
-    appends each batch exactly once and never rewrites an archived day.
+    However late a report arrives, it is kept.  A redelivered record (same msg_offset, identical
+    by promise) is skipped by looking up the archived days that the batch touches, so the
+    stream holds no state, and a replayed batch appends nothing.
     """
-    rows = batch_ingest.archive_reports(
-        reports.withWatermark("broker_time", "1 day").dropDuplicatesWithinWatermark(["msg_offset"])
-    )
-    writer = rows.writeStream.format("parquet").option("path", archive_dir).partitionBy("received_day")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch_ingest.append_archive(batch_ingest.archive_reports(batch), archive_dir)
+
+    writer = reports.writeStream.foreachBatch(write)
     return _start(writer, f"archive_{abs(hash(archive_dir)) % 10**8}", checkpoint, cadence)
 
 
