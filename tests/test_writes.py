@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from vigil.plans import crashlog, ratings
 from vigil.sinks.store import new_run_dir, read_versioned, write_version
 
@@ -71,3 +73,11 @@ def test_upserting_the_same_rows_twice_changes_nothing(spark):
     change = spark.createDataFrame([(1, None, "A (2001)", 10, 1.0, 2000)], df.schema)
     third = {(r.movie_id, r.user_id): r.rating for r in ratings.save_table(change, "movies_with_ratings", table_dir).collect()}
     assert third == {(1, 10): 1.0, (1, 11): None, (2, 10): 0.5}
+
+
+def test_positions_have_no_gaps_over_many_ranges(spark):
+    from vigil.operators.ranking import positions
+
+    rows = spark.range(1_500_000).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("o"), F.repeat(F.lit("x"), 20).alias("extra"))
+    got = positions(rows, ["g"], [F.col("o").asc()]).groupBy("g").agg(F.countDistinct("position").alias("n"), F.max("position").alias("most")).collect()
+    assert sorted((r.g, r.n, r.most) for r in got) == [(g, 500_000, 500_000) for g in range(3)]

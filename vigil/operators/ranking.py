@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.sinks.store import new_run_dir
+
 
 def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add `name`, 1 for the first row of each group by `order`, 2 for the next, ...
@@ -29,6 +31,10 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column], name
         .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
         .drop("_mid")
     )
+    # Written once: a second sort for the counts could cut the ranges elsewhere.
+    path = new_run_dir(df.sparkSession, "positions")
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
     runs = tagged.groupBy("_pid", *group).agg(F.min("_local").alias("_first"), F.count("*").alias("_n"))
     w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).select(
