@@ -109,6 +109,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, ro
         "quality-sample",
     )
     known = pool.where("label IS NOT NULL AND NOT kept_out")
+    pool_rows = pool.count()
 
     def score_pool(weights: tuple[np.ndarray, np.ndarray], rows: DataFrame) -> DataFrame:
         def of(view: int):
@@ -126,7 +127,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, ro
     def fit(view: str, extra: DataFrame | None) -> np.ndarray:
         rows = known.select("example_id", f"{view}.features", f"{view}.amounts", "label")
         rows = rows if extra is None else rows.unionByName(extra)
-        return ftrl.train(rows, 2 * sample_rows, 1 << BITS, 1, PENALTIES)
+        return ftrl.train(rows, pool_rows, 1 << BITS, 1, PENALTIES)
 
     weights = tuple(fit(view, None) for view in VIEWS)
     sure = float(np.log(CONFIDENT / (1 - CONFIDENT)))
