@@ -53,6 +53,9 @@ CASES = {
     "build_postings": (search.postings_of_log, search.BUILD_POSTINGS_SQL),
     "search_via_postings": (search.search_postings, search.SEARCH_VIA_POSTINGS_SQL),
     "search_error_messages": (search.error_message_search, search.SEARCH_ERROR_MESSAGES_SQL),
+    "crashes_by_session": (crashlog.crashes_by_session, crashlog.CRASHES_BY_SESSION_SQL),
+    "saved_searches": (search.saved_searches, search.SAVED_SEARCHES_SQL),
+    "top_movies_by_category": (ratings.top_by_category, ratings.TOP_MOVIES_BY_CATEGORY_SQL),
 }
 
 

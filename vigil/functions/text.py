@@ -53,11 +53,3 @@ def has_fuzzy_word(c: Column, term: str, max_edits: int = 2) -> Column:
     return F.coalesce(
         F.exists(words(c), lambda w: F.levenshtein(w, t, max_edits) >= 0), F.lit(False)
     )
-
-
-def letter_tokens(c: Column) -> Column:
-    """Single-character tokens of `c` that survive stripping to lower-case a to z.
-
-    Capitals, digits, blanks and non-ASCII letters become empty tokens and are dropped.
-    """
-    return F.regexp_extract_all(c, F.lit("([a-z])"), 1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -35,6 +35,25 @@ def average_ratings(stats: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def top_by_category(movies: DataFrame, ratings: DataFrame, least_ratings: int, top: int) -> DataFrame:
+    """(category, position, movie_id, title, avg_rating, ratings) of the best-rated movies per category.
+
+    Only non-NULL ratings count.  Equal means go by more ratings, then by smaller movie_id.  A
+    movie belongs to each distinct non-empty name in its '|'-joined categories.  Ratings are
+    reduced to one row per movie before anything is ranked.
+    """
+    rated = ratings.groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"), F.count("rating").alias("ratings"))
+    names = F.array_distinct(F.split("categories", r"\|"))
+    placed = (
+        movies.join(rated.filter(F.col("ratings") >= least_ratings), "movie_id")
+        .select(F.explode(names).alias("category"), "movie_id", "title", "avg_rating", "ratings")
+        .filter("category <> ''")
+    )
+    best_first = Window.partitionBy("category").orderBy(F.desc("avg_rating"), F.desc("ratings"), "movie_id")
+    ranked = placed.withColumn("position", F.row_number().over(best_first)).filter(F.col("position") <= top)
+    return ranked.select("category", "position", "movie_id", "title", "avg_rating", "ratings")
+
+
 def rating_lists(rated: DataFrame) -> DataFrame:
     """Every non-NULL rating of each movie as an ascending list of doubles.
 

@@ -10,6 +10,7 @@ from vigil.functions.timebucket import bucket_start, epoch_ms
 from vigil.operators import logs
 from vigil.operators.keyed import insert_by_name, latest
 from vigil.operators.ranking import positions
+from vigil.operators.sessions import with_login
 from vigil.plans import current as cur
 from vigil.sinks.store import new_run_dir, read_versioned, write_version
 from vigil.sources.tables import read_table
@@ -26,28 +27,29 @@ CRASH_COUNT_KEY = ["useragent", "doctype", "bucket"]
 LOGIN_COUNT_KEY = ["userid", "bucket"]
 
 
-def replace_buckets(counts: DataFrame, table: DataFrame | None) -> DataFrame:
-    """The count table with every bucket present in `counts` replaced by its new value.
+def replace_buckets(counts: DataFrame, table: DataFrame | None, covered: DataFrame | None = None) -> DataFrame:
+    """The count table with every covered bucket replaced by its new value.
 
-    A recount covers whole buckets, so every old row of a covered bucket goes, also
-    groups the recount no longer has.  Only the distinct buckets are shuffled against
-    the old table.
+    `covered` holds the distinct buckets that were counted again; None stands for those
+    in `counts`, which can't name a bucket left without any count.  Every old row of a
+    covered bucket goes, also groups the recount no longer has.  Only the distinct
+    buckets are shuffled against the old table.
     """
     if table is None:
         return counts
-    fresh = counts.select("bucket").distinct()
+    fresh = counts.select("bucket").distinct() if covered is None else covered
     kept = table.join(fresh, "bucket", "left_anti")
     return kept.unionByName(counts)
 
 
-def write_counts(counts: DataFrame, table_dir: str, key: list[str]) -> str:
+def write_counts(counts: DataFrame, table_dir: str, key: list[str], covered: DataFrame | None = None) -> str:
     """Write counts as the next version of a count table, replacing the buckets they cover.
 
     Rows are sorted by bucket first, so Parquet statistics let a time-range read skip
     files; the previous version stays readable until this one is committed.
     """
     old = read_versioned(counts.sparkSession, table_dir)
-    merged = replace_buckets(counts, old)
+    merged = replace_buckets(counts, old, covered)
     return write_version(merged, table_dir, sort_within=["bucket", *[k for k in key if k != "bucket"]])
 
 
@@ -66,24 +68,23 @@ def crash_counts(spark: SparkSession, root: str) -> DataFrame:
     return crash_counts_into(spark, root, new_run_dir(spark, "crash_count"))
 
 
-def report_crash_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Crash counts from raw reports: decoded, the last arrival per key, then counted."""
-    from vigil.operators.decode import accepted
-
-    rows = latest(accepted(cur.decoded_reports(spark, root)), ["userid", "createdtime"], ["msg_offset"])
-    return logs.crash_count(rows)
-
-
 def repair_crash_counts(spark: SparkSession, root: str, table_dir: str) -> DataFrame:
     """Recount the buckets the raw reports cover and overwrite them in the crash_count table.
 
     Lateness drops nothing here, so this repairs buckets a watermarked stream gave
-    up on.  Returns the rows of the covered buckets as written.
+    up on.  A bucket is covered by any accepted report, so one whose only crash was
+    corrected to another error loses its row.  The reports are decoded once, into a
+    narrow staged table.  Returns the rows of the covered buckets as written.
     """
-    counts = report_crash_counts(spark, root)
-    path = write_counts(counts, table_dir, CRASH_COUNT_KEY)
+    from vigil.operators.decode import accepted
+
+    last = latest(accepted(cur.decoded_reports(spark, root)), ["userid", "createdtime"], ["msg_offset"])
+    staged = write_version(last.select("useragent", "doctype", "errorcode", "createdtime"), new_run_dir(spark, "counted_reports"))
+    rows = spark.read.parquet(staged)
+    covered = rows.select(bucket_start(epoch_ms(F.col("createdtime")), 10_000).alias("bucket")).distinct()
+    path = write_counts(logs.crash_count(rows), table_dir, CRASH_COUNT_KEY, covered)
     written = spark.read.parquet(path).select(*CRASH_COUNT_KEY, "crashcount")
-    return written.join(counts.select("bucket").distinct(), "bucket", "left_semi").select(*CRASH_COUNT_KEY, "crashcount")
+    return written.join(covered, "bucket", "left_semi").select(*CRASH_COUNT_KEY, "crashcount")
 
 
 def crash_counts_from_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -145,22 +146,17 @@ def daily_login_successes(spark: SparkSession, root: str) -> DataFrame:
     return logs.daily_success_count(cur.user_logins_current(spark, root))
 
 
-def user_time_slice(spark: SparkSession, root: str) -> DataFrame:
-    """The hot user's crash-log rows strictly between two instants, newest first.
+def user_time_slice(spark: SparkSession, root: str, userid: str = HOT_USER, after: str = SLICE_LO, before: str = SLICE_HI) -> DataFrame:
+    """One user's crash-log rows strictly between two instants, newest first.
 
     userid and createdtime are key columns, so the filter runs (and is pushed to the
     scan) before the current row is chosen.
     """
-    sliced = logs.time_slice(read_table(spark, root, "error_log"), HOT_USER, SLICE_LO, SLICE_HI)
+    sliced = logs.time_slice(read_table(spark, root, "error_log"), userid, after, before)
     rows = latest(sliced, ["userid", "createdtime"], ["write_seq"])
     return rows.select(*cur.ERROR_LOG[:-1]).orderBy(F.col("createdtime").desc())
 
 
-def positions_newest_first(spark: SparkSession, root: str) -> DataFrame:
-    """Position of each current crash-log row within its user, newest first."""
-    return logs.newest_first(cur.error_log_current(spark, root))
-
-
 def write_clustered_log(log: DataFrame, table_dir: str) -> str:
     """Write the crash log range-partitioned by userid and sorted newest first per user.
 
@@ -177,21 +173,31 @@ def clustered_log(spark: SparkSession, root: str) -> DataFrame:
     return logs.newest_first(spark.read.parquet(path))
 
 
-def user_day(spark: SparkSession, root: str) -> DataFrame:
-    """The hot user's logins on one UTC day in time order, numbered from 1.
+def user_day(spark: SparkSession, root: str, user_id: int = int(HOT_USER), day: int = LOOKUP_DAY) -> DataFrame:
+    """One user's logins on one UTC day (days since 1970) in time order, numbered from 1.
 
     The user and day are key columns, so the lookup prunes before the current row
     is chosen; numbering stays distributed even for the hot user.
     """
-    key = (F.col("user_id") == int(HOT_USER)) & (F.col("day_offset") == LOOKUP_DAY)
+    key = (F.col("user_id") == user_id) & (F.col("day_offset") == day)
     rows = cur.user_logins_current(spark, root, key)
     return positions(rows.select("timestamp", "login_success", "error_id"), [], [F.col("timestamp").asc()])
 
 
-def search_histogram(spark: SparkSession, root: str) -> DataFrame:
-    """Current crash-log rows whose error text holds the word 'sync', per minute."""
-    log = cur.error_log_current(spark, root)
-    return logs.time_histogram(log, has_word(F.col("errorstring"), HISTOGRAM_WORD), 60_000)
+def search_histogram(spark: SparkSession, root: str, word: str = HISTOGRAM_WORD, grain_ms: int = 60_000) -> DataFrame:
+    """Current crash-log rows whose error text holds `word`, per minute or another grain."""
+    found = cur.error_log_matches(spark, root, has_word(F.col("errorstring"), word), ["createdtime"])
+    return logs.time_histogram(found, F.lit(True), grain_ms)
+
+
+def crashes_by_session(spark: SparkSession, root: str) -> DataFrame:
+    """Every current crash with the login that opened its session and the time since then."""
+    crashes = cur.error_log_current(spark, root).filter(logs.is_crash(F.col("errorcode")))
+    logins = cur.user_logins_current(spark, root).filter("login_success")
+    return with_login(
+        crashes.select("userid", "createdtime", "doctype", "useragent"),
+        logins.select(F.col("user_id").cast("string").alias("userid"), F.col("timestamp").alias("login_time")),
+    )
 
 
 def crash_grains(spark: SparkSession, root: str) -> DataFrame:
@@ -204,11 +210,6 @@ def breakdown(spark: SparkSession, root: str) -> DataFrame:
     return logs.error_breakdown(cur.error_log_current(spark, root))
 
 
-def bucket_of(ts_col: str, width_ms: int):
-    """Bucket start in epoch ms of a timestamp column."""
-    return bucket_start(epoch_ms(F.col(ts_col)), width_ms)
-
-
 # Reference SQL (DuckDB, tables as views).
 _LOG = cur.ERROR_LOG_CURRENT_SQL
 _LOGINS = cur.USER_LOGINS_CURRENT_SQL
@@ -262,3 +263,11 @@ ERROR_BREAKDOWN_SQL = f"""
 SELECT CAST(grouping(errorcode, doctype) AS INTEGER) AS level, errorcode, doctype, count(*) AS errors
 FROM ({_LOG}) GROUP BY CUBE (errorcode, doctype)
 """
+
+CRASHES_BY_SESSION_SQL = f"""
+SELECT c.userid, c.createdtime, c.doctype, c.useragent, l.login_time, epoch_ms(c.createdtime) - l.login_time AS session_ms
+FROM (SELECT * FROM ({cur.ERROR_LOG_CURRENT_SQL}) WHERE errorcode = 'Crash') c
+ASOF LEFT JOIN (SELECT DISTINCT CAST(user_id AS VARCHAR) AS userid, "timestamp" AS login_time
+                FROM ({cur.USER_LOGINS_CURRENT_SQL}) WHERE login_success) l
+ON c.userid = l.userid AND epoch_ms(c.createdtime) >= l.login_time
+"""

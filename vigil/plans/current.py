@@ -10,6 +10,7 @@ filters on other columns must run after it.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigil.operators import decode
 from vigil.operators.keyed import latest
@@ -36,6 +37,18 @@ def error_log_current(spark: SparkSession, root: str, key_filter: Column | None
     return current(read_table(spark, root, "error_log"), "error_log", ERROR_LOG, key_filter)
 
 
+def error_log_matches(spark: SparkSession, root: str, test: Column, columns: list[str]) -> DataFrame:
+    """`columns` of the current error_log rows that pass `test`, a condition on any of the log's columns.
+
+    The test runs before the current row is chosen and its outcome is decided after, so an
+    overwritten match stays hidden while only the text of matching rows is shuffled.
+    """
+    key = KEYS["error_log"]
+    tested = read_table(spark, root, "error_log").withColumn("_found", test)
+    kept = [F.when(F.col("_found"), F.col(c)).alias(c) for c in columns if c not in key]
+    return latest(tested.select(*key, "write_seq", "_found", *kept), key, ["write_seq"]).filter("_found").select(*columns)
+
+
 def user_logins_current(spark: SparkSession, root: str, key_filter: Column | None = None) -> DataFrame:
     """Current user_logins rows: the last write per (user_id, day_offset, timestamp)."""
     return current(read_table(spark, root, "user_logins"), "user_logins", USER_LOGINS, key_filter)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.operators import ratings as R
-from vigil.operators.keyed import upsert, upsert_partial
+from vigil.operators.keyed import upsert_partial
 from vigil.plans import current as cur
 from vigil.sinks.store import new_run_dir, read_versioned, write_version
 from vigil.sources.tables import read_table
@@ -86,15 +86,15 @@ def rekey_by_user(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def user_lookup(spark: SparkSession, root: str) -> DataFrame:
+def user_lookup(spark: SparkSession, root: str, user_id: int = LOOKUP_USER) -> DataFrame:
     """Every current rating of one user, by movie_id; the user filter reaches the scan."""
-    rows = cur.ratings_current(spark, root, F.col("user_id") == LOOKUP_USER)
+    rows = cur.ratings_current(spark, root, F.col("user_id") == user_id)
     return rows.select("movie_id", "rating", "timestamp").orderBy("movie_id")
 
 
-def movie_lookup(spark: SparkSession, root: str) -> DataFrame:
+def movie_lookup(spark: SparkSession, root: str, movie_id: int = LOOKUP_MOVIE) -> DataFrame:
     """Every current rating of one movie; the movie filter reaches the scan."""
-    rows = cur.ratings_current(spark, root, F.col("movie_id") == LOOKUP_MOVIE)
+    rows = cur.ratings_current(spark, root, F.col("movie_id") == movie_id)
     return rows.select("movie_id", "user_id", "rating", "timestamp")
 
 
@@ -111,6 +111,11 @@ def value_counts(spark: SparkSession, root: str) -> DataFrame:
     return current_ratings(spark, root).groupBy("rating").agg(F.count("*").alias("ratings"))
 
 
+def top_by_category(spark: SparkSession, root: str, least_ratings: int = 20, top: int = 10) -> DataFrame:
+    """The `top` best-rated movies of each category, of those with `least_ratings` or more ratings."""
+    return R.top_by_category(cur.movies(spark, root), current_ratings(spark, root), least_ratings, top)
+
+
 def first_movies(spark: SparkSession, root: str) -> DataFrame:
     """The 20 movies with the smallest ids, in id order (a top-k, not a full sort)."""
     return cur.movies(spark, root).select("movie_id", "title", "categories").orderBy("movie_id").limit(FIRST_N)
@@ -245,11 +250,6 @@ def refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh_tables(spark, root, new_run_dir(spark, "ratings_tables"))
 
 
-def upsert_table(old: DataFrame | None, new: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Upsert ordered writes by key (the last write wins)."""
-    return upsert(old, new, keys, order)
-
-
 # Reference SQL (DuckDB, tables as views).
 _RATINGS = cur.RATINGS_CURRENT_SQL
 
@@ -291,3 +291,13 @@ MOVING_AVERAGE_BATCH_SQL = """
 SELECT movie_id, ("timestamp" // 10000) * 10000 - k * 10000 AS window_start, count(*) AS ratings, avg(rating) AS avg_rating
 FROM movie_ratings, range(0, 6) t(k) WHERE rating IS NOT NULL GROUP BY ALL
 """
+
+TOP_MOVIES_BY_CATEGORY_SQL = f"""
+WITH rated AS (SELECT movie_id, avg(rating) AS avg_rating, count(*) AS ratings
+               FROM ({cur.RATINGS_CURRENT_SQL}) WHERE rating IS NOT NULL GROUP BY movie_id HAVING count(*) >= 20),
+     placed AS (SELECT unnest(list_distinct(string_split(categories, '|'))) AS category, movie_id, title, avg_rating, ratings
+                FROM movies JOIN rated USING (movie_id))
+SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY avg_rating DESC, ratings DESC, movie_id) AS INTEGER) AS position,
+       movie_id, title, avg_rating, ratings
+FROM placed WHERE category <> '' QUALIFY position <= 10
+"""

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.functions.text import has_fuzzy_word, has_word, matches_wildcard, words
+from vigil.functions.text import has_fuzzy_word, has_word, matches_wildcard
 from vigil.operators import search as S
+from vigil.operators.keyed import latest
 from vigil.plans import current as cur
 from vigil.sinks.store import new_run_dir, write_version
+from vigil.sources.schemas import KEYS
+from vigil.sources.tables import read_table
 
 LOG_COLUMNS = cur.ERROR_LOG[:-1]
 
@@ -21,10 +27,9 @@ MESSAGE_TERM = "permission"
 POSTINGS_QUERY = (("errorstring", "timed"), ("doctype", "word"))
 
 
-def wildcard_agents(spark: SparkSession, root: str) -> DataFrame:
-    """Current rows whose whole useragent matches '*Mozilla*' (case-sensitive)."""
-    log = cur.error_log_current(spark, root)
-    return log.filter(matches_wildcard(F.col("useragent"), AGENT_PATTERN)).select(*LOG_COLUMNS)
+def wildcard_agents(spark: SparkSession, root: str, pattern: str = AGENT_PATTERN) -> DataFrame:
+    """Current rows whose whole useragent matches a wildcard pattern (case-sensitive)."""
+    return cur.error_log_matches(spark, root, matches_wildcard(F.col("useragent"), pattern), LOG_COLUMNS)
 
 
 def _user_term_rows(spark: SparkSession, root: str, term: str) -> DataFrame:
@@ -38,30 +43,60 @@ def _user_term_rows(spark: SparkSession, root: str, term: str) -> DataFrame:
     return log.filter(has_word(F.col("userid"), term))
 
 
-def term_userid(spark: SparkSession, root: str) -> DataFrame:
-    """Current rows found by the query userid:424242."""
-    return _user_term_rows(spark, root, USER_TERM).select(*LOG_COLUMNS)
+def term_userid(spark: SparkSession, root: str, term: str = USER_TERM) -> DataFrame:
+    """Current rows whose userid holds a word."""
+    return _user_term_rows(spark, root, term).select(*LOG_COLUMNS)
 
 
-def facet_errorcode(spark: SparkSession, root: str) -> DataFrame:
-    """Hits per errorcode among rows matching userid:424242, most hits first."""
-    hits = S.facet_counts(_user_term_rows(spark, root, USER_TERM), ["errorcode"])
+def facet_errorcode(spark: SparkSession, root: str, term: str = USER_TERM) -> DataFrame:
+    """Hits per errorcode among rows whose userid holds a word, most hits first."""
+    hits = S.facet_counts(_user_term_rows(spark, root, term), ["errorcode"])
     return hits.select("value", "hits").orderBy(F.col("hits").desc(), F.col("value").asc())
 
 
-def facets_chrome(spark: SparkSession, root: str) -> DataFrame:
-    """Hits per doctype and per errorcode among rows whose useragent matches '*Chrome*'."""
-    log = cur.error_log_current(spark, root)
-    matches = log.filter(matches_wildcard(F.col("useragent"), FACET_AGENT_PATTERN))
-    return S.facet_counts(matches, ["doctype", "errorcode"])
+def facets_chrome(spark: SparkSession, root: str, pattern: str = FACET_AGENT_PATTERN) -> DataFrame:
+    """Hits per doctype and per errorcode among rows whose useragent matches a wildcard pattern."""
+    fields = ["doctype", "errorcode"]
+    return S.facet_counts(cur.error_log_matches(spark, root, matches_wildcard(F.col("useragent"), pattern), fields), fields)
 
 
-def fuzzy_errors(spark: SparkSession, root: str) -> DataFrame:
-    """Current rows with an error-text word within two edits of 'permision'."""
-    log = cur.error_log_current(spark, root)
-    return log.filter(has_fuzzy_word(F.col("errorstring"), FUZZY_TERM, 2)).select(
-        "userid", "createdtime", "errorstring"
-    )
+def fuzzy_errors(spark: SparkSession, root: str, term: str = FUZZY_TERM, max_edits: int = 2) -> DataFrame:
+    """Current rows with an error-text word within `max_edits` edits of a possibly misspelt term."""
+    test = has_fuzzy_word(F.col("errorstring"), term, max_edits)
+    return cur.error_log_matches(spark, root, test, ["userid", "createdtime", "errorstring"])
+
+
+class Search(NamedTuple):
+    """A named search of one crash-log field: a 'wildcard', 'term' or 'fuzzy' value."""
+
+    name: str
+    field: str
+    kind: str
+    value: str
+
+    def test(self) -> Column:
+        match = {"wildcard": matches_wildcard, "term": has_word, "fuzzy": has_fuzzy_word}[self.kind]
+        return match(F.col(self.field), self.value)
+
+
+SAVED_SEARCHES = (
+    Search("firefox", "useragent", "wildcard", "*Firefox/1??.0"),
+    Search("user", "userid", "term", "11"),
+    Search("memory", "errorstring", "fuzzy", "Memmory"),
+    Search("sheets", "doctype", "wildcard", "Spread*"),
+    Search("hangs", "errorcode", "term", "HANG"),
+)
+
+
+def saved_searches(spark: SparkSession, root: str, searches: Sequence[Search] = SAVED_SEARCHES) -> DataFrame:
+    """(search, userid, createdtime) of every current row that each search finds.
+
+    The log is read once for all searches, and only keys and the names of matching searches
+    are shuffled to choose the current rows.
+    """
+    names = F.array_compact(F.array(*[F.when(s.test(), F.lit(s.name)) for s in searches]).cast("array<string>"))
+    tested = read_table(spark, root, "error_log").select("userid", "createdtime", "write_seq", names.alias("found"))
+    return latest(tested, KEYS["error_log"], ["write_seq"]).select(F.explode("found").alias("search"), "userid", "createdtime")
 
 
 def letter_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -96,22 +131,9 @@ def search_postings(spark: SparkSession, root: str) -> DataFrame:
     return log.join(keys, ["userid", "createdtime"], "left_semi").select(*LOG_COLUMNS)
 
 
-def scan_both_terms(log: DataFrame) -> DataFrame:
-    """The same search as `search_postings` by a full scan, to check the index."""
-    cond = F.lit(True)
-    for field, term in POSTINGS_QUERY:
-        cond = cond & has_word(F.col(field), term)
-    return log.filter(cond).select(*LOG_COLUMNS)
-
-
-def error_message_search(spark: SparkSession, root: str) -> DataFrame:
-    """error_msgs rows whose text holds the word 'permission'."""
-    return cur.error_msgs(spark, root).filter(has_word(F.col("error_msg"), MESSAGE_TERM))
-
-
-def word_array(col: str):
-    """Words of a column, as the index splits them."""
-    return words(F.col(col))
+def error_message_search(spark: SparkSession, root: str, term: str = MESSAGE_TERM) -> DataFrame:
+    """error_msgs rows whose text holds a word."""
+    return cur.error_msgs(spark, root).filter(has_word(F.col("error_msg"), term))
 
 
 # Reference SQL (DuckDB, tables as views).
@@ -164,3 +186,13 @@ SEARCH_ERROR_MESSAGES_SQL = f"""
 SELECT error_id, error_msg, error_time FROM ({cur.ERROR_MSGS_TABLE_SQL})
 WHERE list_contains({_WORDS.format(c='error_msg')}, 'permission')
 """
+
+SAVED_SEARCHES_SQL = f"""
+WITH log AS (SELECT *, regexp_extract_all(lower(errorstring), '[a-z0-9]+') AS error_words FROM ({cur.ERROR_LOG_CURRENT_SQL}))
+SELECT 'firefox' AS search, userid, createdtime FROM log WHERE useragent LIKE '%Firefox/1__.0'
+UNION ALL SELECT 'user', userid, createdtime FROM log WHERE list_contains(regexp_extract_all(lower(userid), '[a-z0-9]+'), '11')
+UNION ALL SELECT 'memory', userid, createdtime FROM log
+          WHERE len(list_filter(error_words, lambda w: levenshtein(w, 'memmory') <= 2)) > 0
+UNION ALL SELECT 'sheets', userid, createdtime FROM log WHERE doctype LIKE 'Spread%'
+UNION ALL SELECT 'hangs', userid, createdtime FROM log WHERE list_contains(regexp_extract_all(lower(errorcode), '[a-z0-9]+'), 'hang')
+"""

@@ -9,7 +9,6 @@ a `_SUCCESS` marker.  No folder that is being read is ever overwritten.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -41,12 +40,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
-
-
 def _versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Committed version folders of a table, oldest first."""
     jvm = spark.sparkContext._jvm
@@ -113,11 +106,3 @@ def write_version(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
-
-
-def ensure_dir(path: str) -> str:
-    """Create a local folder if the path is local; remote stores need no folders."""
-    local = _local(path)
-    if local:
-        os.makedirs(local, exist_ok=True)
-    return path

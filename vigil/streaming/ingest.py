@@ -355,27 +355,55 @@ def latest_updates(spark: SparkSession, out_dir: str, name: str, key: Sequence[s
     return latest(read_log(spark, f"{out_dir}/{name}"), list(key), ["batch"]).select(*columns)
 
 
-def crash_count_stream(reports: DataFrame) -> DataFrame:
-    """Streaming crash counts per (useragent, doctype, 10 s bucket) with a 10 minute watermark.
+def first_crash_stream(reports: DataFrame) -> DataFrame:
+    """The first arrival of each crash (userid, createdtime) with its 10 s bucket, 10 minute watermark.
 
-    Repeats of a key (userid, createdtime) count once, the first arrival kept.
+    The lowest msg_offset decides, in whatever order a batch holds the reports.  State is kept
+    per bucket, so a bucket that the watermark hasn't passed loses nothing.
     """
     crashes = decode.accepted(decode.decode_crash_reports(reports)).filter(F.col("errorcode") == "Crash")
-    firsts = crashes.withWatermark("createdtime", WATERMARK).dropDuplicates(["userid", "createdtime"])
     return (
-        firsts.groupBy("useragent", "doctype", F.window("createdtime", "10 seconds").alias("w"))
-        .agg(F.count("*").cast("int").alias("crashcount"))
-        .select("useragent", "doctype", F.unix_millis(F.col("w.start")).alias("bucket"), "crashcount")
+        crashes.withWatermark("createdtime", WATERMARK)
+        .groupBy(F.window("createdtime", "10 seconds").alias("w"), "userid", F.unix_micros("createdtime").alias("created_us"))
+        .agg(F.min_by(F.struct("useragent", "doctype"), "msg_offset").alias("first"))
+        .select("userid", "created_us", "first.useragent", "first.doctype", F.unix_millis("w.start").alias("bucket"))
     )
 
 
+def start_crash_count(reports: DataFrame, out_dir: str, cadence: str | None = None) -> StreamingQuery:
+    """Keep crash counts per (useragent, doctype, 10 s bucket) current below `out_dir`.
+
+    Each batch logs the first arrivals it brought or changed, then counts the buckets they
+    touch again from that log, as whole buckets, so no count is ever added to.  Buckets are
+    pruned by the oldest one touched, so a batch reads little of the log.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, firsts = batch.sparkSession, f"{out_dir}/first_crashes"
+        write_batch_once(batch, firsts, batch_id)
+        log = read_log(spark, firsts).filter(F.col("batch") <= batch_id)
+        touched = log.filter(F.col("batch") == batch_id).select("bucket").distinct()
+        oldest = touched.agg(F.min("bucket")).first()[0]
+        again = log.filter(F.col("bucket") >= F.lit(oldest)).join(touched, "bucket", "left_semi")
+        counts = latest(again, ["userid", "created_us"], ["batch"]).groupBy("useragent", "doctype", "bucket")
+        write_batch_once(counts.agg(F.count("*").cast("int").alias("crashcount")), f"{out_dir}/crash_count", batch_id)
+
+    writer = first_crash_stream(reports).writeStream.outputMode("update").foreachBatch(write)
+    return _start(writer, f"crash_count_{abs(hash(out_dir)) % 10**8}", f"{out_dir}/_checkpoints/crash_count", cadence)
+
+
+def streamed_crash_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The crash counts that `start_crash_count` keeps: each bucket as last counted."""
+    log = read_log(spark, f"{out_dir}/crash_count")
+    newest = log.groupBy("bucket").agg(F.max("batch").alias("batch"))
+    return log.join(newest, ["bucket", "batch"]).select(*crashlog.CRASH_COUNT_KEY, "crashcount")
+
+
 def stream_crash_count(spark: SparkSession, root: str) -> DataFrame:
     """crash_count kept current from the crash-report stream."""
     out_dir = new_run_dir(spark, "stream_crash_count")
-    reports = stream_crash_reports(spark, table_path(root, "crash_reports"))
-    _await(spark, [start_update_log(crash_count_stream(reports), out_dir, "crash_count")])
-    return latest_updates(spark, out_dir, "crash_count", ["useragent", "doctype", "bucket"],
-                          ["useragent", "doctype", "bucket", "crashcount"])
+    _await(spark, [start_crash_count(stream_crash_reports(spark, table_path(root, "crash_reports")), out_dir)])
+    return streamed_crash_counts(spark, out_dir)
 
 
 WATERMARK_MS = 10 * 60 * 1000
@@ -442,9 +470,8 @@ def crash_count_late_repair_into(spark: SparkSession, reports_path: str, out_dir
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream crash counts from the report files at `reports_path`, then repair late buckets."""
     reports = stream_crash_reports(spark, reports_path, max_files_per_trigger)
-    _await(spark, [start_update_log(crash_count_stream(reports), out_dir, "crash_count")])
-    streamed = latest_updates(spark, out_dir, "crash_count", crashlog.CRASH_COUNT_KEY,
-                              [*crashlog.CRASH_COUNT_KEY, "crashcount"])
+    _await(spark, [start_crash_count(reports, out_dir)])
+    streamed = streamed_crash_counts(spark, out_dir)
     raw = read_crash_reports(spark, reports_path)
     return repair_late_buckets(streamed, raw, f"{out_dir}/crash_count_table", f"{out_dir}/crash_rows").select(
         *REPAIR_COLUMNS
