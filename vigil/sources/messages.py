@@ -94,6 +94,14 @@ def kafka_messages(
     )
 
 
+def reports_of(messages: DataFrame) -> DataFrame:
+    """Broker messages that carry crash reports, in the columns of the stored reports.
+
+    Reports are ordered by msg_offset alone, so they must come from a topic with one partition.
+    """
+    return messages.select("msg_offset", "part_no", "msg_key", F.col("msg_value").alias("report"), "broker_time")
+
+
 def read_crash_reports(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of stored crash-report messages."""
     return spark.read.schema(CRASH_REPORTS).parquet(path)

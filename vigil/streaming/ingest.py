@@ -167,6 +167,22 @@ def _await(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
             raise q.exception()
 
 
+def run_until(stopping: Callable[[], bool], queries: Sequence[StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Keep queries on processing-time triggers running until `stopping()` is true or one of them ends.
+
+    Catching up with the input stops nothing.  When one query ends, all stop, and its failure,
+    if it had one, is raised.  The checkpoints let a later run resume where each one stopped.
+    """
+    try:
+        while not stopping():
+            if any([q.awaitTermination(poll_seconds / len(queries)) for q in queries]):
+                return
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+
+
 # Message topics: decoder, table, columns.
 TOPIC_JOBS = {
     "login_msgs": (decode.decode_logins, "user_logins", decode.LOGIN_TABLE_COLUMNS),
