@@ -101,10 +101,7 @@ def reports_as_writes(spark: SparkSession, root: str, after_seq: int) -> DataFra
     from vigil.operators.decode import accepted
 
     reports = accepted(cur.decoded_reports(spark, root)).dropDuplicates(["msg_offset"])
-    first = reports.agg(F.min("msg_offset")).first()[0]
-    if first is None:
-        return reports.select(*cur.ERROR_LOG[:-1], F.lit(None).cast("bigint").alias("write_seq")).limit(0)
-    seq = F.lit(after_seq + 1) + F.col("msg_offset") - F.lit(first)
+    seq = F.lit(after_seq + 1) + F.col("msg_offset")  # offsets start at 0
     # The report's own column order differs from the table's; insertion is by name.
     return reports.select("useragent", "errorstring", "errorcode", "doctype", "createdtime", "userid",
                           seq.alias("write_seq"))
