@@ -106,6 +106,19 @@ def test_secrets_match_a_plain_scan_and_are_redacted(spark):
     assert clean[0] == '[assign]"' and clean[1] == "x [access] y" and clean[2:5] == texts[2:5]
 
 
+def test_private_keys_are_redacted_whole(spark):
+    # The keys are made up.
+    body = ["MIIEow+IBAAK/CAQEA", "nProcq83vEjRWeJA=="]
+    plain = "\n".join(["-----BEGIN RSA PRIVATE KEY-----", *body, "-----END RSA PRIVATE KEY-----"])
+    locked = plain.replace("-----\nM", "-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\nM")
+    keys = [plain, plain.replace("\n", "\\n"), plain.replace("\n", "\\\\r\\\\n"), plain.replace("\n", '\\n" +\n  "'), locked, locked.replace("\n", "\\n")]
+    cut = [key[: key.index("-----END")] for key in (plain, keys[1], *keys[4:])]
+    texts = [f'a: "{key}", b' for key in keys + cut] + [f"{cut[0]}; then {plain}; end"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in secret_scan.redacted(rows).orderBy("doc_id").collect()]
+    assert clean == ['a: "[private_key]", b'] * (len(texts) - 1) + ["[private_key]; then [private_key]; end"]
+
+
 def test_rules_match_plain_counts(docs):
     for r in host_quality.judged(docs, "source").join(docs.select("doc_id", "text").distinct(), "doc_id").collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", r.text or "")

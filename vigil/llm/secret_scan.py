@@ -47,9 +47,14 @@ ACCESS = Rule("access", r"AKIA[A-Z0-9]+", 20)
 HEX = Rule("hex", r"[0-9a-f]{24,}")
 BASE_RULES = (ASSIGN, ACCESS, HEX)
 
+# A key runs to its END line, whatever line breaks, quotes and headers are in between.  One that
+# is cut off before it has only the characters of key bodies, line breaks and headers.
+_TO_END_LINE = r"[^-]*(?:-(?!----(?:BEGIN|END) )[^-]*)*-----END [A-Z ]*PRIVATE KEY-----"
+_CUT_KEY = r"(?:(?:Proc-Type|DEK-Info):[^\\\r\n]*|\\+[nrt]?|\s+|[A-Za-z0-9+/=]+)*"
+
 # Published formats of keys and tokens that carry a fixed mark.
 MARKED_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_TO_END_LINE}|{_CUT_KEY})"),
     Rule("git_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
