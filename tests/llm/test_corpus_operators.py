@@ -137,6 +137,28 @@ def test_main_text_drops_stated_noise_and_what_a_site_repeats(spark):
     assert got == {i: f"Story {i} & more end" for i in range(8)} | {20: "", 21: "A b cd e", 22: ""}
 
 
+def main_texts(spark, pages: list[str]) -> list[str]:
+    """The main texts of pages of one host, in their order."""
+    rows = spark.createDataFrame([(i, f"http://site.example/{i}", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    return [r.main_text for r in site_tree.main_text(rows).orderBy("page_id").collect()]
+
+
+def test_articles_survive_wrappers_that_look_like_noise(spark):
+    story = "<article><header>Title</header><p>The whole story</article>"
+    pages = [
+        f"<html><head><title>t</title><body>{story}",
+        f"<head><title>t</title>{story}",
+        f"<body><form id='aspnetForm'><input>{story}<button>Go</button></form>",
+        f"<body><div class='has-sidebar'>{story}<div class='sidebar'>Links</div></div>",
+        f"<body><div class='row no-sidebar'>{story}</div><div class='site-footer'>Us</div>",
+        f"<body><div class='widget'>Ad {story}</div>",
+        f"<body>{story}<aside><article>Teaser</article></aside><template>{story}</template>",
+        "<body><form><p>Title</p><div class='no-sidebar'>The whole story</div></form>",
+        "<head><title>t</title>Title <b>The</b> whole story",
+    ]
+    assert main_texts(spark, pages) == ["Title The whole story"] * len(pages)
+
+
 def test_mix_meets_quotas_and_repeats_itself(docs):
     first, second = (sorted(map(str, mixing.mixed(docs, F.array("source")).collect())) for _ in range(2))
     assert first == second

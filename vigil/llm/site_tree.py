@@ -24,29 +24,47 @@ LEAST_IMPORTANCE = 0.3
 CONTENT_SHARE = 0.9
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var".split())
-_NOISE = frozenset("script style head noscript template iframe object svg nav header footer aside form button select textarea menu dialog".split())
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
+_HIDDEN = frozenset("script style noscript template iframe object svg button select textarea dialog".split())
+_NOISE = frozenset("head nav header footer aside menu".split())
 _MAIN = frozenset(("article", "main"))
+_UNREAD = frozenset(("hidden", "noise"))
 _PAGE_EDGES = frozenset(("header", "footer", "masthead"))
 _NOISE_NAMES = _PAGE_EDGES | frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe widget".split()
 )
+# Words that leave the meaning of a noise name as it is: a site-footer is a footer, has-sidebar isn't a sidebar.
+_PLAIN_WORDS = frozenset("site main primary secondary global top bottom area bar block body box button buttons container form item items link links list posts section signup slot".split())
 _CLOSES = {tag: frozenset((tag,)) for tag in ("li", "option", "tr")} | {tag: frozenset(("dt", "dd")) for tag in ("dt", "dd")} | {tag: frozenset(("td", "th")) for tag in ("td", "th")}
 _CLOSES_P = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 
 
-def _role(tag: str, names: list[str], inside_main: bool) -> str:
-    """What an element's name or class says that it is: noise, main text, or nothing ('').
+def _noise_words(name: str) -> frozenset[str]:
+    """The words for noise in a class or id that as a whole names noise; parts with digits don't count."""
+    parts = frozenset(part for part in re.split("[-_]", name.lower()) if part.isalpha())
+    return parts & _NOISE_NAMES if parts <= _NOISE_NAMES | _PLAIN_WORDS else frozenset()
 
-    Inside main text a header or footer belongs to the text.
+
+def _role(tag: str, names: list[str], parent: str) -> str:
+    """What an element is, by its name and classes or else by its parent's role.
+
+    That is 'hidden', 'noise', 'main', 'enclosed' (an article inside noise) or nothing ('').
+    Inside main text a header or footer belongs to the text, and a form has no role.
     """
-    stated = {tag} & _NOISE | {part for name in names for part in re.split("[-_]", name.lower())} & _NOISE_NAMES
-    if stated - (_PAGE_EDGES if inside_main else frozenset()) and tag not in ("html", "body"):
+    if parent == "hidden" or tag in _HIDDEN:
+        return "hidden"
+    stated = (_NOISE & {tag}).union(*map(_noise_words, names))
+    if stated - (_PAGE_EDGES if parent in ("main", "enclosed") else frozenset()) and tag not in ("html", "body"):
         return "noise"
-    return "main" if tag in _MAIN or "main" in names else ""
+    if parent in ("noise", "enclosed"):
+        return "enclosed" if tag in _MAIN else parent
+    if tag in _MAIN or "main" in names:
+        return "main"
+    return "" if tag == "form" else parent
 
 
 class PageBlocks(HTMLParser):
-    """Blocks of text of a page in order: (place, role, text).  Text of noise isn't kept."""
+    """Blocks of text of a page in order: (place, role, text).  Text of noise isn't kept, but that of articles in it is."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -65,10 +83,17 @@ class PageBlocks(HTMLParser):
         self.flush()
         del self.open[at:]
 
+    def leave_head(self) -> None:
+        """Close a head whose end tag was left out."""
+        if self.open[-1][0] == "head":
+            self.shut(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self.leave_head()
         names = [n for key, value in attrs if key in ("class", "id", "role") and value for n in value.split()]
         parent = self.open[-1]
-        role = "noise" if parent[2] == "noise" else _role(tag, names, parent[2] == "main") or parent[2]
+        role = _role(tag, names, parent[2])
         if tag == "br" or tag in _INLINE and role == parent[2]:
             self.held.append(" " * (tag == "br"))
             return
@@ -84,7 +109,7 @@ class PageBlocks(HTMLParser):
         self.flush()
         parent = self.open[-1]
         style = ".".join([tag, *sorted(names)])
-        if role != "noise":
+        if role not in _UNREAD:
             self.children.setdefault(parent[1], []).append(style)
         self.open.append((tag, f"{parent[1]}/{style}", role))
 
@@ -95,16 +120,27 @@ class PageBlocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if self.open[-1][2] != "noise":
+        if data.strip():
+            self.leave_head()
+        if self.open[-1][2] not in _UNREAD:
             self.held.append(data)
 
 
 def page_blocks(html: str | None) -> PageBlocks:
-    """Parse a page; null and empty pages have no blocks."""
+    """Parse a page into blocks of main text and of no role; null and empty pages have none.
+
+    Articles inside noise are main text if they say more than the main text outside, as in a
+    wrapper that is noise by name only; else they are teasers.
+    """
     page = PageBlocks()
     page.feed(html or "")
     page.close()
     page.flush()
+    size = {role: sum(len(text) for _, r, text in page.blocks if r == role) for role in ("main", "enclosed")}
+    if size["enclosed"] > size["main"]:
+        page.blocks = [(place, role and "main", text) for place, role, text in page.blocks]
+    elif size["enclosed"]:
+        page.blocks = [block for block in page.blocks if block[1] != "enclosed"]
     return page
 
 
