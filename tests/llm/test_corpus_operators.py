@@ -159,6 +159,16 @@ def test_articles_survive_wrappers_that_look_like_noise(spark):
     assert main_texts(spark, pages) == ["Title The whole story"] * len(pages)
 
 
+def test_text_beside_articles_is_judged_by_importance(spark):
+    cards = "<article>Teaser one</article><article>Teaser two</article>"
+    pages = [f"<div class='story'>Story {i}</div>{cards}<div class='x'>Same line</div>" for i in range(4)]
+    pages += [f"<div class='intro'>Intro {i}</div><main>Text {i}</main><div class='x'>Same line</div>" for i in range(4)]
+    pages += [f"<section><article>Post {i}</article><article>Reply {i}</article></section>" for i in range(4)]
+    pages += ["<div class='only-here'>A story told once</div><article>Teaser</article>"]
+    expected = [text.format(i) for text in ("Story {0}", "Intro {0} Text {0}", "Post {0} Reply {0}") for i in range(4)]
+    assert main_texts(spark, pages) == [*expected, "A story told once Teaser"]
+
+
 def test_mix_meets_quotas_and_repeats_itself(docs):
     first, second = (sorted(map(str, mixing.mixed(docs, F.array("source")).collect())) for _ in range(2))
     assert first == second

@@ -4,8 +4,9 @@ Pages of a host are merged into one tree: an element's place is its path of elem
 classes.  Places where pages vary in what they show matter more than places that look alike
 everywhere, such as menus and notices.  The importance of a place combines the entropy of its
 presentation (the sequence of its children) and of its content over the host's pages.  Where an
-element's name or class states its role, the role decides.  Branches of low importance are cut
-from each page, and the text of what stays is the page's main text.
+element's name or class states its role, the role decides, but for articles that repeat on a page:
+they may be the text or teasers for other pages.  Branches of low importance are cut from each
+page, and the text of what stays is the page's main text.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ _HIDDEN = frozenset("script style noscript template iframe object svg button sel
 _NOISE = frozenset("head nav header footer aside menu".split())
 _MAIN = frozenset(("article", "main"))
 _UNREAD = frozenset(("hidden", "noise"))
+_TEXT = frozenset(("main", "article", "enclosed"))
 _PAGE_EDGES = frozenset(("header", "footer", "masthead"))
 _NOISE_NAMES = _PAGE_EDGES | frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe widget".split()
@@ -48,19 +50,21 @@ def _noise_words(name: str) -> frozenset[str]:
 def _role(tag: str, names: list[str], parent: str) -> str:
     """What an element is, by its name and classes or else by its parent's role.
 
-    That is 'hidden', 'noise', 'main', 'enclosed' (an article inside noise) or nothing ('').
+    That is 'hidden', 'noise', 'main', 'article', 'enclosed' (an article inside noise) or nothing ('').
     Inside main text a header or footer belongs to the text, and a form has no role.
     """
     if parent == "hidden" or tag in _HIDDEN:
         return "hidden"
     stated = (_NOISE & {tag}).union(*map(_noise_words, names))
-    if stated - (_PAGE_EDGES if parent in ("main", "enclosed") else frozenset()) and tag not in ("html", "body"):
+    if stated - (_PAGE_EDGES if parent in _TEXT else frozenset()) and tag not in ("html", "body"):
         return "noise"
     if parent in ("noise", "enclosed"):
         return "enclosed" if tag in _MAIN else parent
-    if tag in _MAIN or "main" in names:
-        return "main"
-    return "" if tag == "form" else parent
+    if tag == "form":
+        return ""
+    if "article" in (tag, parent):
+        return "article"
+    return "main" if tag == "main" or "main" in names else parent
 
 
 class PageBlocks(HTMLParser):
@@ -72,6 +76,7 @@ class PageBlocks(HTMLParser):
         self.blocks: list[tuple[str, str, str]] = []
         self.children: dict[str, list[str]] = {}
         self.held: list[str] = []
+        self.articles = {"article": 0, "enclosed": 0}
 
     def flush(self) -> None:
         text = " ".join("".join(self.held).split())
@@ -109,6 +114,8 @@ class PageBlocks(HTMLParser):
         self.flush()
         parent = self.open[-1]
         style = ".".join([tag, *sorted(names)])
+        if role in self.articles and role != parent[2]:
+            self.articles[role] += 1
         if role not in _UNREAD:
             self.children.setdefault(parent[1], []).append(style)
         self.open.append((tag, f"{parent[1]}/{style}", role))
@@ -127,20 +134,19 @@ class PageBlocks(HTMLParser):
 
 
 def page_blocks(html: str | None) -> PageBlocks:
-    """Parse a page into blocks of main text and of no role; null and empty pages have none.
+    """Parse a page into blocks with the roles 'main', 'article' (one of several) and ''.
 
-    Articles inside noise are main text if they say more than the main text outside, as in a
-    wrapper that is noise by name only; else they are teasers.
+    Articles inside noise are read if they say more than the main text outside, as in a wrapper
+    that is noise by name only; else they are teasers.  Null and empty pages have no blocks.
     """
     page = PageBlocks()
     page.feed(html or "")
     page.close()
     page.flush()
-    size = {role: sum(len(text) for _, r, text in page.blocks if r == role) for role in ("main", "enclosed")}
-    if size["enclosed"] > size["main"]:
-        page.blocks = [(place, role and "main", text) for place, role, text in page.blocks]
-    elif size["enclosed"]:
-        page.blocks = [block for block in page.blocks if block[1] != "enclosed"]
+    enclosed, outside = (sum(len(text) for _, role, text in page.blocks if role in roles) for roles in (("enclosed",), ("main", "article")))
+    read = ("article", "enclosed") if enclosed > outside else ("article",)
+    named = {"": "", "main": "main"} | dict.fromkeys(read, "article" if sum(page.articles[role] for role in read) > 1 else "main")
+    page.blocks = [(place, named[role], text) for place, role, text in page.blocks if role in named]
     return page
 
 
@@ -150,7 +156,7 @@ def host_of(url: str | Column) -> Column:
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """(host, place, pages, importance) of every place whose role isn't stated, over all pages.
+    """(host, place, pages, importance) of every place that isn't main text by its role, over all pages.
 
     Entropies are relative to the most that so many appearances allow, so 1 means that no two
     pages are alike there and 0 that all are.  A place seen once has importance 1.
@@ -163,7 +169,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
                 page = page_blocks(html)
                 texts: dict[str, list[str]] = {}
                 for place, role, text in page.blocks:
-                    if not role:
+                    if role != "main":
                         texts.setdefault(place, []).append(text)
                 for place, found in texts.items():
                     shown = (" ".join(page.children.get(place, [])), "\\n".join(found))
@@ -186,23 +192,29 @@ def style_tree(pages: DataFrame) -> DataFrame:
 def main_text(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE) -> DataFrame:
     """Add `main_text` to every row of `pages` (url, html): its important blocks, one space between.
 
-    On pages that mark their main text, other places without a role have no importance.  Character references are decoded and white space inside a block becomes one space.  A null or
-    empty page has an empty text.  A column of this name is replaced.
+    Places without a role that no other page has can't be judged.  On pages that mark their main
+    text they stay if they say more than it does.  Character references are decoded and white
+    space inside a block becomes one space.  A null or empty page has an empty text.  A column of
+    this name is replaced.
     """
-    low = style_tree(pages).where(F.col("importance") < least_importance)
-    cut = staged(low.groupBy(F.col("host").alias("_host")).agg(F.collect_set("place").alias("_cut")), "cut-branches")
+    low = F.col("importance") < least_importance
+    judged = style_tree(pages).where(low | (F.col("pages") > 1)).groupBy(F.col("host").alias("_host"))
+    branches = staged(judged.agg(F.collect_set(F.when(low, F.col("place"))).alias("_cut"), F.collect_set(F.when(~low, F.col("place"))).alias("_kept")), "judged-branches")
+
+    def shown(html: str | None, cut: frozenset[str], kept: frozenset[str]) -> str:
+        blocks = [block for block in page_blocks(html).blocks if block[1] == "main" or block[0] not in cut]
+        alone = [not role and place not in kept for place, role, _ in blocks]
+        marked = " ".join(text for _, role, text in blocks if role == "main")
+        whole = len(" ".join(text for (*_, text), a in zip(blocks, alone, strict=True) if a)) > len(marked)
+        return " ".join(text for (*_, text), a in zip(blocks, alone, strict=True) if whole or not a)
 
     @F.pandas_udf("string")
-    def text_of(html: pd.Series, cut: pd.Series) -> pd.Series:
-        out = []
-        for page, places in zip(html, cut, strict=True):
-            blocks, gone = page_blocks(page).blocks, frozenset(() if places is None else places)
-            main = [text for _, role, text in blocks if role]
-            out.append(" ".join(main or [text for place, _, text in blocks if place not in gone]))
-        return pd.Series(out, dtype=object)
+    def text_of(html: pd.Series, cut: pd.Series, kept: pd.Series) -> pd.Series:
+        sets = ((frozenset(() if places is None else places) for places in column) for column in (cut, kept))
+        return pd.Series([shown(*row) for row in zip(html, *sets, strict=True)], dtype=object)
 
     return (
-        pages.join(cut, host_of("url").eqNullSafe(F.col("_host")), "left")
-        .withColumn("main_text", text_of("html", "_cut"))
-        .drop("_host", "_cut")
+        pages.join(branches, host_of("url").eqNullSafe(F.col("_host")), "left")
+        .withColumn("main_text", text_of("html", "_cut", "_kept"))
+        .drop("_host", "_cut", "_kept")
     )
