@@ -169,6 +169,11 @@ def test_text_beside_articles_is_judged_by_importance(spark):
     assert main_texts(spark, pages) == [*expected, "A story told once Teaser"]
 
 
+def test_numbered_containers_share_their_places(spark):
+    page = "<div id='post-{0}' class='post p{0}'><div class='x'>Same line</div><p>Story {0}</p></div>"
+    assert main_texts(spark, [page.format(i) for i in range(8, 12)]) == [f"Story {i}" for i in range(8, 12)]
+
+
 def test_mix_meets_quotas_and_repeats_itself(docs):
     first, second = (sorted(map(str, mixing.mixed(docs, F.array("source")).collect())) for _ in range(2))
     assert first == second

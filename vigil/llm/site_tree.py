@@ -1,7 +1,7 @@
 """Main text of web pages, by a site style tree.
 
 Pages of a host are merged into one tree: an element's place is its path of element names and
-classes.  Places where pages vary in what they show matter more than places that look alike
+classes, in which all numbers are alike.  Places where pages vary in what they show matter more than places that look alike
 everywhere, such as menus and notices.  The importance of a place combines the entropy of its
 presentation (the sequence of its children) and of its content over the host's pages.  Where an
 element's name or class states its role, the role decides, but for articles that repeat on a page:
@@ -23,6 +23,7 @@ from vigil.llm.staging import staged
 
 LEAST_IMPORTANCE = 0.3
 CONTENT_SHARE = 0.9
+_DIGITS = re.compile(r"\d+")
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var".split())
 _IN_HEAD = frozenset("base link meta noscript script style template title".split())
@@ -96,7 +97,8 @@ class PageBlocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _IN_HEAD:
             self.leave_head()
-        names = [n for key, value in attrs if key in ("class", "id", "role") and value for n in value.split()]
+        named = [(key, n) for key, value in attrs if key in ("class", "id", "role") and value for n in value.split()]
+        names = [n for _, n in named]
         parent = self.open[-1]
         role = _role(tag, names, parent[2])
         if tag == "br" or tag in _INLINE and role == parent[2]:
@@ -113,7 +115,7 @@ class PageBlocks(HTMLParser):
                 break
         self.flush()
         parent = self.open[-1]
-        style = ".".join([tag, *sorted(names)])
+        style = ".".join([tag, *sorted({_DIGITS.sub("0", n) for key, n in named if key == "class"})])
         if role in self.articles and role != parent[2]:
             self.articles[role] += 1
         if role not in _UNREAD:
