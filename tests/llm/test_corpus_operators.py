@@ -211,6 +211,22 @@ def test_classifiers_on_held_out_rows(spark):
     assert np.mean([r.kept == bool(r.good) for r in judged]) > 0.95
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, text, "en") for i, text in enumerate(made_texts(600, 6))]
+    rows += [(1000 + i, text.translate(str.maketrans("aeiou", "åéîøü")), "xx") for i, text in enumerate(made_texts(4, 7))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(docs, sample_rows=60)
+    assert model.languages == ("en", "xx")
+    assert all(r.lang_pred == r.lang for r in language.predicted(docs, model).collect())
+
+
+def test_language_shares_fill_the_sample():
+    assert language.sample_shares(np.array([7000, 2000, 3]), 10_000).tolist() == [1, 1, 1]
+    counts = np.array([9_000_000, 50_000, 300, 1])
+    taken = counts * language.sample_shares(counts, 10_000)
+    assert round(taken.sum()) == 10_000 and taken[1] >= 1250 and taken[2:].tolist() == [300, 1]
+
+
 def test_empty_tables(spark, docs):
     empty = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, label int")

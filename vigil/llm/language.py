@@ -2,8 +2,8 @@
 
 A text becomes the TF-IDF vector of its hashed runs of one to three characters, scaled to
 unit length.  Document frequencies are counted over every text that may be learned from.
-The regression is trained by FTRL with elastic-net penalties on a bounded sample, and a
-temperature fitted on rows kept out of the training turns its scores into probabilities.
+The regression is trained by FTRL with elastic-net penalties on a bounded sample, in which
+every language has its share, and a temperature fitted on rows kept out of the training turns its scores into probabilities.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from vigil.llm import ftrl, grams
-from vigil.llm.staging import bounded_sample
 
 BITS = 15
 SAMPLE_ROWS = 10_000
+LEAST_ROWS = 20
 UNKNOWN = "und"
 PENALTIES = ftrl.Penalties(alpha=1.0, l1=0.02, l2=0.001, epochs=4)
 
@@ -61,17 +61,28 @@ def inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
     return (np.log((1 + held[-1]) / (1 + held[:-1])) + 1).astype(np.float32)
 
 
+def sample_shares(counts: np.ndarray, sample_rows: int) -> np.ndarray:
+    """The part of each language's rows to learn from, for about `sample_rows` rows in all.
+
+    Half of the sample is shared out evenly, LEAST_ROWS a language at least, as far as languages
+    have so many rows; what is left follows the numbers of rows.
+    """
+    even = np.minimum(counts, max(LEAST_ROWS, sample_rows // (2 * len(counts))))
+    more = counts - even
+    return (even + more * min(1.0, max(0.0, sample_rows - even.sum()) / max(more.sum(), 1))) / counts
+
+
 def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Learn from `docs` (doc_id, text, lang); rows with a null lang or text take no part.
 
-    The regression sees at most `sample_rows` rows, chosen by the hash of doc_id, a tenth of
-    which only calibrates the temperature.  Without usable rows the model knows no language.
+    The regression sees about `sample_rows` rows of all languages, chosen by the hash of doc_id.
+    A tenth of them only calibrates the temperature, but none of languages with few rows.
+    Without usable rows the model knows no language.
     """
     usable = docs.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text", "lang")
     idf = inverse_document_frequencies(usable)
-    chosen = bounded_sample(usable.select("doc_id"), "doc_id", sample_rows).distinct()
-    counts = usable.select("doc_id", "lang").join(F.broadcast(chosen), "doc_id").groupBy("lang").count().toPandas()
-    languages = tuple(sorted(counts["lang"]))
+    counts = usable.groupBy("lang").count().toPandas().sort_values("lang")  # one row per language
+    languages = tuple(counts["lang"])
     if not languages:
         return LanguageModel((), idf, np.zeros(((1 << BITS) + 1, 1), np.float32), 1.0)
 
@@ -81,14 +92,21 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
         at = [np.flatnonzero(v).astype(np.int32) for v in vectors]
         return pd.DataFrame({"features": at, "amounts": [v[i] for v, i in zip(vectors, at, strict=True)]})
 
+    rows = counts["count"].to_numpy()
+    shares = sample_shares(rows, sample_rows)
     label = F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1
-    sample = usable.join(F.broadcast(chosen), "doc_id").withColumn("label", label).withColumn("kept_out", F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(10)) == 0)
+    of_language = lambda values: F.get(F.lit(values.tolist()), F.col("label"))
+    sample = (
+        usable.withColumn("label", label)
+        .where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < of_language(shares) * (1 << 32))
+        .withColumn("kept_out", (F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(10)) == 0) & (of_language(rows) >= LEAST_ROWS))
+    )
     examples = (
         sample.where("NOT kept_out")
         .withColumn("x", features("text"))
         .select(F.xxhash64("doc_id").alias("example_id"), "x.features", "x.amounts", "label")
     )
-    weights = ftrl.train(examples, int(counts["count"].sum()), 1 << BITS, len(languages), PENALTIES)
+    weights = ftrl.train(examples, round(float(rows @ shares)), 1 << BITS, len(languages), PENALTIES)
     model = LanguageModel(languages, idf, weights, 1.0)
 
     @F.pandas_udf("array<double>")
