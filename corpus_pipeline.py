@@ -23,10 +23,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, that with the smallest doc_id."""
-    groups = simhash.near_duplicates(docs)
-    dropped = staged(groups.where("doc_id <> component_id").select("doc_id"), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group, that with the smallest doc_id; null ids come last."""
+    # Ids can repeat or be null, so rows are told apart by numbers, which stay the same once written.
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.near_duplicates(rows.select(key.alias("doc_id"), "text"))
+    dropped = staged(groups.where("doc_id._row <> component_id._row").select("doc_id._row"), "near-duplicates")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
