@@ -129,6 +129,13 @@ def test_rules_match_plain_counts(docs):
         assert r.base_failed == (len(words) < 50 or 2 * len(covered) > len(words))
 
 
+def test_hosts_of_repeated_lines_are_rejected(spark):
+    texts = made_texts(80, 8)
+    rows = [(i, "\n".join([text, *["All rights reserved here"] * 4]) if i < 40 else text, "ab"[i // 40]) for i, text in enumerate(texts)]
+    judged = host_quality.judged(spark.createDataFrame(rows, "doc_id long, text string, source string"), "source").collect()
+    assert all((r.n_lines, r.n_dup_lines, r.base_failed, r.host_failed) == ((5, 3, False, True) if r.host == "a" else (1, 0, False, False)) for r in judged)
+
+
 def test_main_text_drops_stated_noise_and_what_a_site_repeats(spark):
     page = '<body><div class="x">Same line</div><div class="story">Story {0} &amp; more<br>end</div><nav>Menu</nav><div class="cookie-notice">Ok?</div></body>'
     rows = [(i, f"http://site.example/{i}", page.format(i)) for i in range(8)]

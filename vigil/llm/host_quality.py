@@ -21,10 +21,10 @@ RULES = ("short", "repetitive", "symbols", "duplicate_lines")
 
 
 def measures(docs: DataFrame, host: str | Column) -> DataFrame:
-    """(doc_id, host, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words) of every row.
+    """(doc_id, host, n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words) of every row.
 
-    Words are runs without ASCII white space.  n_dup_lines counts lines with a word that equal an
-    earlier one, n_repeat_words the words in three-word windows that occur twice or more, told
+    Words are runs without ASCII white space.  n_lines counts lines with a word,
+    n_dup_lines those that equal an earlier one, n_repeat_words the words in three-word windows that occur twice or more, told
     apart by 64-bit hashes.  A null text is an empty one.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -40,6 +40,7 @@ def measures(docs: DataFrame, host: str | Column) -> DataFrame:
     hashed = base.select(
         "doc_id", "host", "n_symbols", "word_chars",
         F.size("words").cast("long").alias("n_words"),
+        F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("words"),
     )
@@ -56,7 +57,7 @@ def measures(docs: DataFrame, host: str | Column) -> DataFrame:
     return (
         windows.withColumn("placed", placed)
         .withColumn("repeated", repeated)
-        .select("doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", F.coalesce(F.size(covered), F.lit(0)).cast("long").alias("n_repeat_words"))
+        .select("doc_id", "host", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", F.coalesce(F.size(covered), F.lit(0)).cast("long").alias("n_repeat_words"))
         .withColumn("n_repeat_words", F.greatest("n_repeat_words", F.lit(0).cast("long")))
     )
 
@@ -67,7 +68,7 @@ def failed_rules() -> dict[str, Column]:
         "short": F.col("n_words") < LEAST_WORDS,
         "repetitive": 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"),
         "symbols": 10 * F.col("n_symbols") > F.col("word_chars"),
-        "duplicate_lines": 2 * F.col("n_dup_lines") > F.col("n_words"),
+        "duplicate_lines": 2 * F.col("n_dup_lines") > F.col("n_lines"),
     }
 
 
