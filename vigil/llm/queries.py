@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from vigil.llm import host_quality, language, mixing, packing, quality_cotraining, secret_scan, simhash, site_tree, topk, toxicity
+from vigil.llm import centroids, host_quality, language, mixing, packing, phrases, piece_codec, quality_cotraining, secret_scan, simhash, site_tree, topk, toxicity
 from vigil.sources.tables import read_table
 
 TOXIC_FROM = 0.7
+CLUSTERS, CLUSTER_DIMS, CLUSTER_SCALE, CLUSTER_SEED = 40, 64, 256.0, 2
+PHRASES_SHOWN = 2000
 
 
 def _remainder(n: int) -> Column:
@@ -100,3 +103,35 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     labels = read_table(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
     return quality_cotraining.scored(docs, quality_cotraining.train(docs, labels)).select("doc_id", "quality", "kept")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest of 40 centroids of every whole vector of 64 components, with the clusters' inertia."""
+    vectors = topk.whole_vectors(read_table(spark, root, "embeddings"), CLUSTER_SCALE).where(F.col("dims") == CLUSTER_DIMS)
+    start = centroids.first_centroids(vectors, CLUSTERS, CLUSTER_SEED)
+    shape = "cluster int, cluster_inertia long, inertia long, centroid_sha256 string"
+    if not len(start):
+        return spark.createDataFrame([], f"vec_id long, distance long, {shape}").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+    found, final = centroids.clustered(vectors, start)
+    inertia = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())  # one row per cluster
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in final.tolist()]
+    figures = spark.createDataFrame([(c, n, sum(inertia.values()), digests[c]) for c, n in inertia.items()], shape)
+    return found.join(F.broadcast(figures), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = piece_codec.decoded(piece_codec.encoded(read_table(spark, root, "documents").select("doc_id", "text"), model), model)
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language of the documents."""
+    found = phrases.highest(phrases.collocations(read_table(spark, root, "documents")), PHRASES_SHOWN)
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
