@@ -38,10 +38,12 @@ def test_archive_keeps_reports_of_any_age_once(spark, tmp_path):
 
 
 def test_only_one_whole_json_object_is_a_report(spark):
-    texts = [GOOD, GOOD + " x", GOOD + GOOD, GOOD + "," + GOOD, GOOD.replace('"', "'"), "null", "[]", "", None]
+    texts = [GOOD, GOOD + " x", GOOD + GOOD, GOOD + "," + GOOD, GOOD.replace('"', "'"), "null", "[]", ""]
+    texts += [GOOD + end for end in ("]", "] trailing", "][1", ',{"userid":"1"}],[')]  # as where an array was cut into lines
+    texts += [GOOD.replace('"1"', value) for value in ("NaN", "-Infinity")] + [None]
     rows = spark.createDataFrame(list(enumerate(texts)), "msg_offset long, report string")
     reasons = [r.reason for r in decode.decode_crash_reports(rows).orderBy("msg_offset").collect()]
-    assert reasons == [None, *["bad_json"] * 7, "null"]
+    assert reasons == [None, *["bad_json"] * 13, "null"]
 
 
 def test_times_beyond_a_timestamp_are_rejected(spark):

@@ -164,14 +164,22 @@ def decode_crash_reports(reports: DataFrame, report_col: str = "report", on_erro
 
     `errorcode` defaults to 'Crash'; `createdtime` must carry a +hhmm/-hhmm offset.
     """
-    # Parsed as an array, the text must be one whole JSON value: anything after it is an error.
+    # The parser stops at the end of the first value.  Followed by an element that no report can
+    # foresee, the text is one whole JSON value only if the array holds just these two.
+    end = F.xxhash64(report_col).cast("string")
     parsed = F.from_json(
-        F.concat(F.lit("["), F.col(report_col), F.lit("]")),
+        F.concat(F.lit("["), F.col(report_col), F.lit(',{"userid":"'), end, F.lit('"}]')),
         ArrayType(CRASH_REPORT_JSON),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"},
+        {
+            "mode": "PERMISSIVE",
+            "columnNameOfCorruptRecord": "_corrupt_record",
+            "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false",
+        },
     )
     df = reports.withColumn("_values", parsed)
-    df = df.withColumn("_j", F.when(F.size("_values") == 1, F.get("_values", F.lit(0)))).drop("_values")
+    whole = (F.size("_values") == 2) & (F.get("_values", F.lit(1))["userid"] == end)
+    df = df.withColumn("_j", F.when(whole, F.get("_values", F.lit(0)))).drop("_values")
     j = F.col("_j")
     df = df.select(
         "*",

@@ -12,7 +12,7 @@ lose nor double rows.
 The current table is the latest write per key, ordered by the arrival columns the
 table names (for messages: broker_time, part_no, msg_offset).  The order comes
 from the data, not from the batch, so replays and late arrivals resolve the same
-way.  `vigil.plans.tables` compacts such a log into its current rows.
+way.  `vigil.streaming.compaction` compacts such a log into its current rows.
 
 Counts and moving averages are streaming aggregations with a 10 minute watermark
 in update mode; every update of a group is logged with its batch id, and the
@@ -33,6 +33,7 @@ from vigil.operators.keyed import first_arrival, latest
 from vigil.operators.search import postings
 from vigil.plans import crashlog
 from vigil.plans import ingest as batch_ingest
+from vigil.sinks.snapshots import read_compacted
 from vigil.sinks.store import new_run_dir, read_versioned, write_version
 from vigil.sources.messages import read_crash_reports, stream_crash_reports, stream_messages
 from vigil.sources.schemas import KEYS
@@ -140,8 +141,8 @@ def quarantine(spark: SparkSession, out_dir: str, table: str) -> DataFrame | Non
 def current_table(
     spark: SparkSession, out_dir: str, table: str, columns: Sequence[str], order: Sequence[str]
 ) -> DataFrame | None:
-    """The current rows of an ingested table: the latest logged write per key."""
-    log = table_log(spark, out_dir, table)
+    """The current rows of an ingested table: the latest write per key since its last compaction."""
+    log = read_compacted(spark, f"{out_dir}/{table}", f"outcome={ACCEPTED}")
     if log is None:
         return None
     return latest(log, KEYS[table], [*order, "batch"]).select(*columns)
@@ -368,7 +369,7 @@ def start_update_log(agg: DataFrame, out_dir: str, name: str, cadence: str | Non
 
 def latest_updates(spark: SparkSession, out_dir: str, name: str, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The newest logged value of each group."""
-    return latest(read_log(spark, f"{out_dir}/{name}"), list(key), ["batch"]).select(*columns)
+    return latest(read_compacted(spark, f"{out_dir}/{name}"), list(key), ["batch"]).select(*columns)
 
 
 def first_crash_stream(reports: DataFrame) -> DataFrame:
@@ -408,11 +409,15 @@ def start_crash_count(reports: DataFrame, out_dir: str, cadence: str | None = No
     return _start(writer, f"crash_count_{abs(hash(out_dir)) % 10**8}", f"{out_dir}/_checkpoints/crash_count", cadence)
 
 
+def newest_buckets(log: DataFrame) -> DataFrame:
+    """The rows of each bucket as last counted."""
+    newest = log.groupBy("bucket").agg(F.max("batch").alias("batch"))
+    return log.join(newest, ["bucket", "batch"]).select(*log.columns)
+
+
 def streamed_crash_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The crash counts that `start_crash_count` keeps: each bucket as last counted."""
-    log = read_log(spark, f"{out_dir}/crash_count")
-    newest = log.groupBy("bucket").agg(F.max("batch").alias("batch"))
-    return log.join(newest, ["bucket", "batch"]).select(*crashlog.CRASH_COUNT_KEY, "crashcount")
+    return newest_buckets(read_compacted(spark, f"{out_dir}/crash_count")).select(*crashlog.CRASH_COUNT_KEY, "crashcount")
 
 
 def stream_crash_count(spark: SparkSession, root: str) -> DataFrame:
