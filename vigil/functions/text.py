@@ -53,3 +53,23 @@ def has_fuzzy_word(c: Column, term: str, max_edits: int = 2) -> Column:
     return F.coalesce(
         F.exists(words(c), lambda w: F.levenshtein(w, t, max_edits) >= 0), F.lit(False)
     )
+
+
+def deletions(word: Column) -> Column:
+    """`word` and every form of it that lacks one or two of its characters.
+
+    Two words within two edits of each other have such a form in common.
+    """
+
+    def shorter(w: Column) -> Column:
+        at = F.sequence(F.lit(1), F.greatest(F.length(w), F.lit(1)))
+        return F.transform(at, lambda i: F.concat(F.substring(w, F.lit(1), i - 1), F.substring(w, i + 1, F.length(w))))
+
+    once = shorter(word)
+    return F.array_distinct(F.concat(F.array(word), once, F.flatten(F.transform(once, shorter))))
+
+
+def ngrams(value: Column, n: int = 3) -> Column:
+    """The distinct runs of `n` characters of a text; none for a shorter one."""
+    at = F.sequence(F.lit(1), F.greatest(F.length(value) - (n - 1), F.lit(1)))
+    return F.filter(F.array_distinct(F.transform(at, lambda i: F.substring(value, i, F.lit(n)))), lambda g: F.length(g) == n)

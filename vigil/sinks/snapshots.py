@@ -27,7 +27,8 @@ def _numbered(spark: SparkSession, folder: str, prefix: str, after: int = -1) ->
     return {n: found[n] for n in sorted(found) if n > after}
 
 
-def _holds(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
@@ -42,11 +43,11 @@ def newest_snapshot(spark: SparkSession, log: str) -> tuple[int, str | None]:
 
 def _after(spark: SparkSession, log: str, last: int) -> dict[int, str]:
     """Committed batches of a log after batch `last`."""
-    return {n: path for n, path in _numbered(spark, log, "batch=", last).items() if _holds(spark, f"{path}/_SUCCESS")}
+    return {n: path for n, path in _numbered(spark, log, "batch=", last).items() if path_exists(spark, f"{path}/_SUCCESS")}
 
 
 def _rows(spark: SparkSession, log: str, snapshot: str | None, batches: dict[int, str], part: str | None) -> DataFrame | None:
-    paths = [f"{path}/{part}" for path in batches.values() if _holds(spark, f"{path}/{part}")] if part else list(batches.values())
+    paths = [f"{path}/{part}" for path in batches.values() if path_exists(spark, f"{path}/{part}")] if part else list(batches.values())
     parts = [spark.read.parquet(snapshot)] if snapshot else []
     if paths:
         written = spark.read.option("basePath", log).parquet(*paths)

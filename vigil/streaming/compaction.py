@@ -11,7 +11,7 @@ from vigil.functions.timebucket import MS_PER_DAY, bucket_start
 from vigil.operators.keyed import latest
 from vigil.sinks import snapshots
 from vigil.sources.schemas import KEYS
-from vigil.streaming import ingest
+from vigil.streaming import failed_logins, ingest
 
 # The keyed tables: the columns that order arrivals, and a row's own time in epoch milliseconds.
 KEYED = {
@@ -20,8 +20,12 @@ KEYED = {
     "rating_by_movie": (ingest.ARRIVAL, "timestamp"),
     "error_log": (ingest.CRASH_ORDER, "unix_millis(createdtime)"),
 }
-# Tables of counts, which log each group again whenever it changes.
-COUNTED = {"crash_count": ingest.newest_buckets, "login_count": lambda log: latest(log, KEYS["login_count"], ["batch"])}
+# Tables that log a row again whenever it changes: their newest rows, and the order within files.
+UPDATED = {
+    "crash_count": (ingest.newest_buckets, ["bucket"]),
+    "login_count": (lambda log: latest(log, KEYS["login_count"], ["batch"]), ["bucket"]),
+    "failed_logins": (failed_logins.newest, KEYS["user_logins"]),
+}
 
 
 def compact_tables(spark: SparkSession, out_dir: str) -> dict[str, bool]:
@@ -36,8 +40,8 @@ def compact_tables(spark: SparkSession, out_dir: str) -> dict[str, bool]:
             spark, f"{out_dir}/{table}", lambda rows, t=table, o=order: latest(rows, KEYS[t], [*o, "batch"]),
             KEYS[table], f"outcome={ingest.ACCEPTED}",
         )
-    for table, newest in COUNTED.items():
-        done[table] = snapshots.compact(spark, f"{out_dir}/{table}", newest, ["bucket"])
+    for table, (newest, sort_within) in UPDATED.items():
+        done[table] = snapshots.compact(spark, f"{out_dir}/{table}", newest, sort_within)
     return done
 
 

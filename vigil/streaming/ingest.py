@@ -286,7 +286,7 @@ def stream_telemetry(spark: SparkSession, root: str) -> DataFrame:
 
 # Crash reports.
 
-CRASH_ORDER = ["msg_offset"]
+CRASH_ORDER = ["msg_offset", "broker_time"]  # reports of one offset are copies
 
 
 def start_archive(reports: DataFrame, archive_dir: str, checkpoint: str, cadence: str | None = None) -> StreamingQuery:
@@ -356,14 +356,14 @@ def live_postings(spark: SparkSession, root: str) -> DataFrame:
 # Windowed counts.
 
 
-def start_update_log(agg: DataFrame, out_dir: str, name: str, cadence: str | None = None) -> StreamingQuery:
-    """Log every update of a streaming aggregation (update mode) per batch."""
+def start_update_log(agg: DataFrame, out_dir: str, name: str, cadence: str | None = None, mode: str = "update") -> StreamingQuery:
+    """Log every update of a streaming aggregation, or every row of another stream in append mode, per batch."""
     folder = f"{out_dir}/{name}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch, folder, batch_id)
 
-    writer = agg.writeStream.outputMode("update").foreachBatch(write)
+    writer = agg.writeStream.outputMode(mode).foreachBatch(write)
     return _start(writer, f"{name}_{abs(hash(out_dir)) % 10**8}", f"{out_dir}/_checkpoints/{name}", cadence)
 
 
