@@ -24,9 +24,9 @@ from vigil.llm.staging import staged
 
 LEAST = 10
 SHARE = 50
-BLOCK_WORDS = 1 << 20
-GROUP_CHARS = 1 << 24
-_MERGE_ROWS = 1 << 21
+BLOCK_WORDS = 1 << 18
+GROUP_CHARS = 1 << 23
+_MERGE_ROWS = 1 << 19
 _END = b"."
 _FORM = bytes(_END[0] if i in b".,;:!?\n\x0b\x0c\r" else i + 32 if 65 <= i <= 90 else i for i in range(256))
 _WINDOWS = "part int, lang string, windows string, counts array<long>"
