@@ -77,8 +77,9 @@ def test_piece_ids_equal_the_library_and_decode(spark, monkeypatch):
     model, texts = SentencePieceProcessor(model_file=MODEL), odd_texts()
     words = piece_codec.MarkedWords(MODEL, most=50)  # a table that starts anew often
     assert words.apart
-    for text in texts:
-        assert words.ids(text).tolist() == model.encode(text), text[:80]
+    for part in ([text] for text in texts), [texts]:
+        for some in part:
+            assert [ids.tolist() for ids in words.ids(some)] == model.encode(some)
     docs = spark.createDataFrame([(i, t, None, None, "own", None, None) for i, t in enumerate([*texts, None])], DOCUMENT)
     got = piece_codec.decoded(piece_codec.encoded(docs, MODEL), MODEL).orderBy("doc_id").collect()
     assert [r.decoded for r in got] == [model.decode(model.encode(t)) for t in [*texts, ""]]
