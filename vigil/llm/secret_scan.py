@@ -47,14 +47,19 @@ ACCESS = Rule("access", r"AKIA[A-Z0-9]+", 20)
 HEX = Rule("hex", r"[0-9a-f]{24,}")
 BASE_RULES = (ASSIGN, ACCESS, HEX)
 
-# A key runs to its END line, whatever line breaks, quotes and headers are in between.  One that
-# is cut off before it has only the characters of key bodies, line breaks and headers.
-_TO_END_LINE = r"[^-]*(?:-(?!----(?:BEGIN|END) )[^-]*)*-----END [A-Z ]*PRIVATE KEY-----"
-_CUT_KEY = r"(?:(?:Proc-Type|DEK-Info):[^\\\r\n]*|\\+[nrt]?|\s+|[A-Za-z0-9+/=]+)*"
+# What a private key holds after its BEGIN line: headers, then lines of base64, of which only the
+# last may be short, then the END line.  In source code and JSON, line breaks are escaped, and quotes,
+# commas, joining signs or quoting marks stand between the lines.  Prose has none of this.
+_BETWEEN = r"""(?:\\+[nrt]?|[\s"',>#|*]|\+(?=[\s"']))*+"""
+_HEADER = r"(?:Proc-Type|DEK-Info|Comment|Version):[^\\\r\n]*"
+_LINE = r"(?:(?=[A-Za-z]*[0-9+/=])[A-Za-z0-9+/]{16,}|[A-Za-z]{40,})={0,2}"
+_END_LINE = r"-----END [A-Z ]*PRIVATE KEY-----"
+_LAST_LINE = rf"(?:{_BETWEEN}[A-Za-z0-9+/]+={{0,2}}(?={_BETWEEN}{_END_LINE})|(?:\\+[nrt]|\s)+[A-Za-z0-9+/]+={{0,2}}\Z)"
+_KEY_BODY = rf"(?:{_BETWEEN}{_HEADER})*(?:(?:{_BETWEEN}{_LINE})+{_LAST_LINE}?(?:\\+[nrt]|\s)*)?(?:{_BETWEEN}{_END_LINE})?"
 
 # Published formats of keys and tokens that carry a fixed mark.
 MARKED_RULES = (
-    Rule("private_key", rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_TO_END_LINE}|{_CUT_KEY})"),
+    Rule("private_key", rf"-----BEGIN [A-Z ]*PRIVATE KEY-----{_KEY_BODY}"),
     Rule("git_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
