@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vigil.llm import components, host_quality, language, mixing, packing, quality_cotraining, secret_scan, simhash, site_tree, topk, toxicity
+from vigil.llm import components, host_quality, language, mixing, packing, quality_cotraining, secret_scan, simhash, site_tree, staging, topk, toxicity
 from vigil.llm.queries import word_pieces_path
 
 WORDS = "river stone lamp winter paper garden music signal copper bridge window forest".split()
@@ -119,6 +119,32 @@ def test_private_keys_are_redacted_whole(spark):
     assert clean == ['a: "[private_key]", b'] * (len(texts) - 1) + ["[private_key]; then [private_key]; end"]
 
 
+def test_prose_about_private_keys_stays(spark):
+    begin, end = "-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"
+    texts = [f"The file starts with {begin} and then restart the server as described below.", f"Between {begin} and {end}, lines of base64 follow; {begin}, then misunderstandings."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in secret_scan.redacted(rows).orderBy("doc_id").collect()]
+    assert clean == [text.replace(begin, "[private_key]") for text in texts]
+
+
+def test_token_ids_equal_the_tokenizer_in_many_scripts():
+    rng = random.Random(8)
+    starts = [0x20, 0x41, 0xC0, 0x120, 0x370, 0x400, 0x530, 0x5D0, 0x620, 0x915, 0x958, 0x9DC, 0xA33, 0xA59, 0xB5C, 0xE01, 0xF40, 0x1100, 0x1E00, 0x1F00, 0x3041, 0x4E00, 0xAC00, 0xFB1D, 0xFF21, 0x1D400]
+    signs = [*" .,!%$&*#\n", "\u0130", "\u03a3", "\u093c", "\u0301", "ab"]
+    tokens = packing.TokenBytes(word_pieces_path(), most=500)
+    for _ in range(6000):
+        text = "".join(rng.choice(signs) if rng.random() < 0.5 else chr(rng.choice(starts) + rng.randrange(12)) for _ in range(rng.randint(1, 14)))
+        assert np.frombuffer(tokens.of(text), "<u4").tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+    tokens.of("\u4e2d" * 5000)
+    assert max(map(len, tokens.known)) <= 48
+
+
+def test_equal_pieces_are_dealt_to_many_groups(spark):
+    rows = spark.range(4000).select(F.lit(None).cast("long").alias("doc_id"), F.lit(700).cast("long").alias("length")).repartition(4)
+    placed = packing.packed(staging.staged(rows, "equal-pieces"), group_rows=100, rounds=1)
+    assert placed.groupBy(F.expr("sequence_id >> 24")).count().agg(F.max("count")).first()[0] < 200
+
+
 def test_rules_match_plain_counts(docs):
     for r in host_quality.judged(docs, "source").join(docs.select("doc_id", "text").distinct(), "doc_id").collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", r.text or "")

@@ -29,8 +29,11 @@ CAPACITY = 2048
 END_OF_TEXT = 0
 GROUP_ROWS = 50_000
 ROUNDS = 3
-_MARK_AFTER_LETTER = re.compile(r"[.,!%$&*#](?<=[^\W\d_].)")
+# Latin, Greek and Cyrillic letters only: many later ones, and U+0130, turn into a letter and a mark
+# when the tokenizer normalises them, and a mark goes with the punctuation after it.
+_MARK_AFTER_LETTER = re.compile(r"[.,!%$&*#](?<=[^\W\d_].)(?<=[\x00-\u012f\u0131-\u052f].)")
 _KNOWN_PARTS = 400_000
+_LONGEST_KEPT = 48
 
 
 class TokenBytes:
@@ -38,7 +41,8 @@ class TokenBytes:
 
     Only for tokenizers that ignore case and white space, and split at white space and between
     letters and punctuation: a text's ids are then those of its parts in order.  Ids of the
-    first `most` parts are kept, which covers nearly all words of a text to come.
+    first `most` parts of up to _LONGEST_KEPT characters are kept, which covers nearly all words of a
+    text to come and bounds their memory.
     """
 
     def __init__(self, tokenizer_path: str, most: int = _KNOWN_PARTS):
@@ -59,7 +63,7 @@ class TokenBytes:
         if missing:
             new = self.encoded({parts[i] for i in missing})
             if len(self.known) + len(new) <= self.most:
-                self.known |= new
+                self.known |= {part: own for part, own in new.items() if len(part) <= _LONGEST_KEPT}
             for i in missing:
                 ids[i] = new[parts[i]]
         return b"".join(ids)
@@ -170,7 +174,8 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY, group_rows: int = GROUP_
     schema = ", ".join(x for x in placed_schema.split(", ") if x.split(" ")[0].strip("`") in (*columns, "sequence_id", "offset", "settled"))
     for number in range(rounds):
         groups = max(1, -(-rest.count() // group_rows))
-        dealt = rest.withColumn("group", F.pmod(F.xxhash64(*columns, F.lit(number)), F.lit(groups)))
+        # Rows of a written table keep their numbers, so equal rows go to different groups.
+        dealt = rest.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(number)), F.lit(groups)))
         placed = staged(dealt.groupBy("group").applyInPandas(pack_round(number), schema), "packed")
         settled = placed.where("settled").drop("settled")
         done = settled if done is None else done.unionByName(settled)
