@@ -304,9 +304,11 @@ def start_archive(reports: DataFrame, archive_dir: str, checkpoint: str, cadence
     return _start(writer, f"archive_{abs(hash(archive_dir)) % 10**8}", checkpoint, cadence)
 
 
-def start_crash_ingest(reports: DataFrame, out_dir: str, cadence: str | None = None, index: bool = False) -> StreamingQuery:
-    """Ingest crash reports into error_log; with `index`, also post each batch's words."""
-    extra = (lambda good, batch_id: _index_batch(good, out_dir, batch_id)) if index else None
+def start_crash_ingest(
+    reports: DataFrame, out_dir: str, cadence: str | None = None, index: bool = False, then: Callable[[DataFrame, int], None] | None = None
+) -> StreamingQuery:
+    """Ingest crash reports into error_log; with `index`, also post each batch's words, else do `then` with its rows."""
+    extra = (lambda good, batch_id: _index_batch(good, out_dir, batch_id)) if index else then
     return start_keyed_ingest(
         decode.decode_crash_reports(reports), out_dir, "error_log", decode.CRASH_COLUMNS, CRASH_ORDER,
         "crash_reports", "report", cadence, extra,
