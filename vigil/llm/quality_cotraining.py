@@ -1,9 +1,9 @@
 """Document quality by co-training two classifiers on separate views of a document.
 
 One classifier reads the text's content as character n-grams, the other the page's
-metadata: source, language and figures of its layout.  In each round either classifier
-labels the unlabelled documents it is most certain of for the other to learn from.  Both
-are calibrated on labelled rows kept out of training, and their scores are combined.
+metadata: source, language and figures of its layout.  In each round both classifiers score
+every unlabelled document, and either labels those it is most certain of for the other to learn
+from.  Both are calibrated on labelled rows kept out of training, and their scores are combined.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from vigil.llm.staging import bounded_sample, staged
 BITS = 14
 SAMPLE_ROWS = 6_000
 ROUNDS = 2
-CONFIDENT = 0.97
+CONFIDENT, CERTAIN = 0.97, 0.999
+TAUGHT_ROWS = 1_500
 REJECT_BELOW = 0.5
 PENALTIES = ftrl.Penalties(alpha=1.0, l1=0.05, l2=0.001, epochs=4)
 VIEWS = ("content", "metadata")
@@ -84,13 +85,54 @@ def logits_of(model: QualityModel):
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, rounds: int = ROUNDS) -> QualityModel:
     """Learn from `docs` (doc_id, text, source, lang) and `labels` (doc_id, label; 1 is good).
 
-    At most `sample_rows` labelled documents and as many unlabelled ones take part, chosen by
-    the hash of doc_id; a tenth of the labelled ones only calibrates.  Null texts are empty
-    ones.  Without labels the weights are zero, and every document scores one half.
+    At most `sample_rows` labelled documents take part, chosen by the hash of doc_id; a tenth of
+    them only calibrates.  In each round a classifier passes on the TAUGHT_ROWS documents of each
+    class that it is most certain of, out of all unlabelled ones.  Null texts are empty ones.
+    Without labels the weights are zero, and every document scores one half.
     """
     labelled = bounded_sample(labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", F.col("label").cast("int").alias("label")), "doc_id", sample_rows)
-    unlabelled = bounded_sample(docs.select("doc_id").where("doc_id IS NOT NULL").join(labels.select("doc_id"), "doc_id", "left_anti"), "doc_id", sample_rows)
-    chosen = labelled.unionByName(unlabelled.withColumn("label", F.lit(None).cast("int")))
+    pool = staged(_vectors(docs, labelled), "quality-sample")
+    known = pool.where("NOT kept_out")
+    rows = pool.count()
+
+    def fit(view: str, extra: DataFrame | None) -> np.ndarray:
+        examples = known.select("example_id", f"{view}.features", f"{view}.amounts", "label")
+        examples = examples if extra is None else examples.unionByName(extra)
+        return ftrl.train(examples, rows + (extra is not None) * 2 * TAUGHT_ROWS, 1 << BITS, 1, PENALTIES)
+
+    weights = tuple(fit(view, None) for view in VIEWS)
+    for _ in range(rounds if rows else 0):
+        scores = staged(docs.select("doc_id", logits_of(QualityModel(weights)).alias("logits")).where("doc_id IS NOT NULL"), "quality-scores")
+        unlabelled = scores.join(labels.select("doc_id"), "doc_id", "left_anti").select("doc_id", "logits.*")
+        chosen = [_most_certain(unlabelled, teacher).withColumn("pupil", F.lit(pupil)) for teacher, pupil in (VIEWS, VIEWS[::-1])]
+        taught = staged(_vectors(docs, chosen[0].unionByName(chosen[1])), "taught-documents")
+        weights = tuple(fit(view, taught.where(F.col("pupil") == view).select("example_id", f"{view}.features", f"{view}.amounts", "label")) for view in VIEWS)
+    kept_out = pool.where("kept_out").toPandas()  # a tenth of the sample
+
+    def logits(view: int) -> np.ndarray:
+        w = weights[view][:, 0]
+        return np.array([[x["amounts"] @ w[x["features"]] + w[-1]] for x in kept_out[VIEWS[view]].map(lambda x: {k: np.asarray(v) for k, v in x.asDict().items()})], float).reshape(-1, 1)
+
+    return QualityModel(weights, tuple(ftrl.temperature(logits(view), kept_out["label"].to_numpy()) for view in range(2)))
+
+
+def _most_certain(scores: DataFrame, view: str) -> DataFrame:
+    """(doc_id, label): the TAUGHT_ROWS rows of each class that a view is most certain of, if it is sure of them.
+
+    Beyond CERTAIN all rows are alike, and the hash of doc_id decides.
+    """
+    least, most = (float(np.log(p / (1 - p))) for p in (CONFIDENT, CERTAIN))
+    certainty = F.least(F.abs(view), F.lit(most))
+    sure = scores.where(F.abs(view) >= least).select("doc_id", (F.col(view) > 0).cast("int").alias("label"), certainty.alias("certainty"))
+    best = [sure.where(F.col("label") == label).orderBy(F.desc("certainty"), F.xxhash64("doc_id"), "doc_id").limit(TAUGHT_ROWS) for label in (0, 1)]
+    return best[0].unionByName(best[1]).drop("certainty")
+
+
+def _vectors(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(example_id, content, metadata, kept_out) of the documents named in `chosen`, as sparse vectors beside its columns.
+
+    `chosen` holds a bounded number of narrow rows.
+    """
 
     @F.pandas_udf("content struct<features: array<int>, amounts: array<float>>, metadata struct<features: array<int>, amounts: array<float>>")
     def vectors(text: pd.Series, source: pd.Series, lang: pd.Series) -> pd.DataFrame:
@@ -101,46 +143,12 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, ro
         rows = list(zip(text.fillna(""), source, lang, strict=True))
         return pd.DataFrame({"content": [sparse(content_vector(t)) for t, _, _ in rows], "metadata": [sparse(metadata_vector(*r)) for r in rows]})
 
-    pool = staged(
+    return (
         docs.select("doc_id", "text", "source", "lang")
-        .join(F.broadcast(chosen), "doc_id")  # at most twice sample_rows narrow rows
+        .join(F.broadcast(chosen), "doc_id")
         .withColumn("x", vectors("text", "source", "lang"))
-        .select(F.xxhash64("doc_id").alias("example_id"), "label", "x.content", "x.metadata", (F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(10)) == 0).alias("kept_out")),
-        "quality-sample",
+        .select(F.xxhash64("doc_id").alias("example_id"), *[c for c in chosen.columns if c != "doc_id"], "x.content", "x.metadata", (F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(10)) == 0).alias("kept_out"))
     )
-    known = pool.where("label IS NOT NULL AND NOT kept_out")
-    pool_rows = pool.count()
-
-    def score_pool(weights: tuple[np.ndarray, np.ndarray], rows: DataFrame) -> DataFrame:
-        def of(view: int):
-            w = weights[view][:, 0]
-
-            @F.pandas_udf("double")
-            def dot(features: pd.Series, amounts: pd.Series) -> pd.Series:
-                return pd.Series([float(a @ w[f] + w[-1]) for f, a in zip(features, amounts, strict=True)], dtype=float)
-
-            # Marked so that a filter on the score reuses it instead of running the function again.
-            return dot.asNondeterministic()(f"{VIEWS[view]}.features", f"{VIEWS[view]}.amounts")
-
-        return rows.withColumns({"content_logit": of(0), "metadata_logit": of(1)})
-
-    def fit(view: str, extra: DataFrame | None) -> np.ndarray:
-        rows = known.select("example_id", f"{view}.features", f"{view}.amounts", "label")
-        rows = rows if extra is None else rows.unionByName(extra)
-        return ftrl.train(rows, pool_rows, 1 << BITS, 1, PENALTIES)
-
-    weights = tuple(fit(view, None) for view in VIEWS)
-    sure = float(np.log(CONFIDENT / (1 - CONFIDENT)))
-    for _ in range(rounds):
-        guessed = score_pool(weights, pool.where("label IS NULL"))
-        taught = [
-            guessed.where(F.abs(f"{teacher}_logit") >= sure).select("example_id", f"{pupil}.features", f"{pupil}.amounts", (F.col(f"{teacher}_logit") > 0).cast("int").alias("label"))
-            for teacher, pupil in (VIEWS[::-1], VIEWS)
-        ]
-        weights = tuple(fit(view, extra) for view, extra in zip(VIEWS, taught, strict=True))
-    kept_out = score_pool(weights, pool.where("label IS NOT NULL AND kept_out")).select("label", "content_logit", "metadata_logit").toPandas()
-    fitted = tuple(ftrl.temperature(kept_out[[f"{view}_logit"]].to_numpy(), kept_out["label"].to_numpy()) for view in VIEWS)
-    return QualityModel(weights, fitted)
 
 
 def scored(docs: DataFrame, model: QualityModel) -> DataFrame:
