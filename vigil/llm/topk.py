@@ -37,15 +37,16 @@ def _blocks(vectors: DataFrame, blocks: int, name: str) -> DataFrame:
     """Vectors of equal length gathered into `blocks` numbered blocks: (dims, name, ids, components)."""
     return (
         vectors.groupBy("dims", F.pmod(F.xxhash64("vec_id", F.lit(5)), F.lit(blocks)).alias(name))
-        .agg(F.collect_list(F.struct("vec_id", "v")).alias("rows"))
+        .agg(F.array_sort(F.collect_set(F.struct("vec_id", "v"))).alias("rows"))
         .select("dims", name, F.col("rows.vec_id").alias(f"{name}_ids"), F.flatten("rows.v").alias(f"{name}_v"))
     )
 
 
 def _best_of_tile(queries: np.ndarray, query_ids: np.ndarray, shard: np.ndarray, shard_ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """(query, candidate, score) of each query's best k in the shard, ties to the smaller id."""
-    order = np.argsort(shard_ids, kind="stable")
-    shard, shard_ids = shard[order], shard_ids[order]
+    shard_ids, first = np.unique(shard_ids, return_index=True)
+    query_ids, own_first = np.unique(query_ids, return_index=True)
+    shard, queries = shard[first], queries[own_first]
     largest = float(np.abs(queries).max(initial=0)) * float(np.abs(shard).max(initial=0)) * max(1, shard.shape[1])
     exact = largest * len(shard) < _EXACT
     scores = queries.astype(float) @ shard.T.astype(float) if exact else (queries @ shard.T)
@@ -67,9 +68,9 @@ def _best_of_tile(queries: np.ndarray, query_ids: np.ndarray, shard: np.ndarray,
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFrame:
     """(query_id, rank, vec_id, score): the `k` rows of `vectors` with the highest inner products.
 
-    Both tables come from `whole_vectors`; vec_id is unique in each.  A query isn't its own
-    candidate, vectors of another length aren't comparable, and equal scores rank by smaller
-    vec_id.  Queries with fewer candidates get all of them.
+    Both tables come from `whole_vectors`.  Rows of one length that share a vec_id count as one, the
+    smallest vector.  A query isn't its own candidate, vectors of another length aren't comparable,
+    and equal scores rank by smaller vec_id.  Queries with fewer candidates get all of them.
     """
 
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
