@@ -41,9 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
     copies = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
     # Rows that share a doc_id get one number of copies, so the join never multiplies them.
-    taken = mixing.mixed(docs, F.array("source")).groupBy(F.col("doc_id").alias("_id")).agg(F.max(copies).alias("copies"))
-    mixed = docs.join(taken.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    taken = mixing.mixed(docs, F.array("source")).groupBy(F.col("doc_id").alias("_id")).agg(F.max(copies).alias("_copies"))
+    mixed = docs.join(taken.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
