@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.sources.schemas import BROKER_MESSAGES, CRASH_REPORTS
+from vigil.sources.schemas import ACCOUNT_REQUESTS, BROKER_MESSAGES, CRASH_REPORTS
 
 
 def parse_topics(topics: str | Iterable[str]) -> list[str]:
@@ -113,3 +113,8 @@ def stream_crash_reports(spark: SparkSession, path: str, max_files_per_trigger:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _file_stream(reader, path)
+
+
+def stream_account_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Account requests as a file stream with an explicit schema."""
+    return _file_stream(spark.readStream.schema(ACCOUNT_REQUESTS), path)

@@ -25,6 +25,18 @@ CRASH_REPORTS = T.StructType(
     ]
 )
 
+ACCOUNT_REQUESTS = T.StructType(
+    [
+        T.StructField("req_seq", T.LongType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("userid", T.StringType()),
+        T.StructField("email", T.StringType()),
+        T.StructField("expect_status", T.StringType()),
+        T.StructField("new_status", T.StringType()),
+        T.StructField("requested_ms", T.LongType()),
+    ]
+)
+
 # Fields of one crash report; `userid` as text also renders a JSON number as its digits.
 CRASH_REPORT_JSON = T.StructType(
     [

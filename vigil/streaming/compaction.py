@@ -11,7 +11,7 @@ from vigil.functions.timebucket import GRAINS_MS, MS_PER_DAY, bucket_start
 from vigil.operators.keyed import latest
 from vigil.sinks import snapshots
 from vigil.sources.schemas import KEYS
-from vigil.streaming import failed_logins, ingest, rollups
+from vigil.streaming import account_requests, failed_logins, ingest, rollups
 
 # The keyed tables: the columns that order arrivals, and a row's own time in epoch milliseconds.
 KEYED = {
@@ -25,6 +25,7 @@ UPDATED = {
     "crash_count": (ingest.newest_buckets, ["bucket"]),
     "login_count": (lambda log: latest(log, KEYS["login_count"], ["batch"]), ["bucket"]),
     "failed_logins": (failed_logins.newest, KEYS["user_logins"]),
+    account_requests.STATE: (lambda log: latest(log, KEYS["accounts"], ["batch"]), KEYS["accounts"]),
     **{rollups.level(grain): (ingest.newest_buckets, ["bucket"]) for grain in GRAINS_MS},
 }
 
