@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import table_dirs
 from tests.sqlcheck import assert_same, duck
-from vigil.plans import accounts, crashlog, current, ingest, problems, ratings, search, similar, tables
+from vigil.plans import accounts, crashlog, current, erase, ingest, problems, ratings, search, similar, tables
 
 CASES = {
     "decode_logins": (ingest.decoded_logins, ingest.DECODE_LOGINS_SQL),
@@ -56,6 +56,7 @@ CASES = {
     "crashes_by_session": (crashlog.crashes_by_session, crashlog.CRASHES_BY_SESSION_SQL),
     "saved_searches": (search.saved_searches, search.SAVED_SEARCHES_SQL),
     "top_movies_by_category": (ratings.top_by_category, ratings.TOP_MOVIES_BY_CATEGORY_SQL),
+    "erase_users": (erase.erase_users, erase.ERASE_USERS_SQL),
     "log_problems": (problems.log_problems, problems.LOG_PROBLEMS_SQL),
     "crash_incidents": (problems.crash_incidents, problems.CRASH_INCIDENTS_SQL),
     "similar_movies": (similar.similar_movies, similar.SIMILAR_MOVIES_SQL),
