@@ -7,8 +7,8 @@ from datetime import datetime, timedelta
 from tests.sqlcheck import rows_of
 from vigil.operators import decode
 from vigil.sinks import snapshots
-from vigil.sources.messages import stream_messages
-from vigil.sources.schemas import BROKER_MESSAGES
+from vigil.sources.messages import stream_crash_reports, stream_messages
+from vigil.sources.schemas import BROKER_MESSAGES, CRASH_REPORTS
 from vigil.streaming import compaction, ingest
 
 START = datetime(2026, 2, 3)
@@ -57,3 +57,20 @@ def test_unfinished_batches_and_snapshots_are_not_read(spark, tmp_path):
         frame.write.parquet(path)
         (tmp_path / path / "_SUCCESS").unlink()
     assert rows_of(snapshots.read_compacted(spark, log)) == rows_of(frame.selectExpr("key", "value", "0 AS batch"))
+
+
+def test_crash_counts_go_on_from_compacted_first_crashes(spark, tmp_path):
+    out, arrived = f"{tmp_path}/out", f"{tmp_path}/in"
+
+    def count(first: int, users: list[str]) -> list[tuple]:
+        """Counts after more reports, made up for the test, of crashes in one 10 second bucket."""
+        text = '{"userid":"%s","createdtime":"2026-02-03 00:00:01+0000","doctype":"word"}'
+        rows = [(first + i, 0, None, text % user, START) for i, user in enumerate(users)]
+        spark.createDataFrame(rows, CRASH_REPORTS).coalesce(1).write.mode("append").parquet(arrived)
+        ingest._await(spark, [ingest.start_crash_count(stream_crash_reports(spark, arrived), out)])
+        return [(r.doctype, r.crashcount) for r in ingest.streamed_crash_counts(spark, out).collect()]
+
+    assert count(0, ["a", "b", "a"]) == [("word", 2)]
+    assert compaction.compact_tables(spark, out)["first_crashes"]
+    assert count(3, ["c", "b"]) == [("word", 3)]
+    assert len(snapshots.superseded(spark, f"{out}/first_crashes")) >= 1

@@ -22,6 +22,7 @@ KEYED = {
 }
 # Tables that log a row again whenever it changes: their newest rows, and the order within files.
 UPDATED = {
+    "first_crashes": (lambda log: latest(log, ["userid", "created_us"], ["batch"]), ["bucket"]),
     "crash_count": (ingest.newest_buckets, ["bucket"]),
     "login_count": (lambda log: latest(log, KEYS["login_count"], ["batch"]), ["bucket"]),
     "failed_logins": (failed_logins.newest, KEYS["user_logins"]),

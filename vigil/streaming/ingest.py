@@ -394,13 +394,14 @@ def start_crash_count(reports: DataFrame, out_dir: str, cadence: str | None = No
 
     Each batch logs the first arrivals it brought or changed, then counts the buckets they
     touch again from that log, as whole buckets, so no count is ever added to.  Buckets are
-    pruned by the oldest one touched, so a batch reads little of the log.
+    pruned by the oldest one touched, and compaction leaves few files, so a batch reads little
+    of the log.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, firsts = batch.sparkSession, f"{out_dir}/first_crashes"
         write_batch_once(batch, firsts, batch_id)
-        log = read_log(spark, firsts).filter(F.col("batch") <= batch_id)
+        log = read_compacted(spark, firsts).filter(F.col("batch") <= batch_id)
         touched = log.filter(F.col("batch") == batch_id).select("bucket").distinct()
         oldest = touched.agg(F.min("bucket")).first()[0]
         again = log.filter(F.col("bucket") >= F.lit(oldest)).join(touched, "bucket", "left_semi")
