@@ -85,7 +85,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFrame:
     shard_count, query_count = (max(1, -(-df.count() // rows)) for df, rows in ((vectors, SHARD_ROWS), (queries, QUERY_ROWS)))
     # Every shard gets a copy of each query block, the smaller side, and so a task of its own.
     query_blocks = _blocks(queries, query_count, "query").withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shard_count - 1).cast("long"))))
-    tiles = _blocks(vectors, shard_count, "shard").join(query_blocks, ["dims", "shard"])
+    # The copies grow with the square of the table, so they are joined by a shuffle and never gathered for a broadcast.
+    tiles = _blocks(vectors, shard_count, "shard").join(query_blocks.hint("merge"), ["dims", "shard"])
     lists = tiles.mapInPandas(compare, "query_id long, shard long, vec_id long, score long")
 
     def merged(lists: DataFrame, *group: str) -> DataFrame:
