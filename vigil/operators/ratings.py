@@ -89,3 +89,27 @@ def moving_average(
         .agg(F.count("rating").alias("ratings"), F.avg("rating").alias("avg_rating"))
         .select("movie_id", F.unix_millis(F.col("w.start")).alias("window_start"), "ratings", "avg_rating")
     )
+
+
+def slice_sums(events: DataFrame, length: str = "10 seconds", time_col: str = "event_time") -> DataFrame:
+    """Number and sum of the ratings per movie in each slice of time, (movie_id, slice_start, ratings, total).
+
+    Slices don't overlap, so a stream keeps one group per event at most, where sliding windows keep
+    one per window that holds it.  A streaming caller sets the watermark on `time_col` first.
+    """
+    return (
+        events.groupBy("movie_id", F.window(F.col(time_col), length).alias("w"))
+        .agg(F.count("rating").alias("ratings"), F.sum(F.col("rating").cast("double")).alias("total"))
+        .select("movie_id", F.unix_millis(F.col("w.start")).alias("slice_start"), "ratings", "total")
+    )
+
+
+def moving_average_of_slices(slices: DataFrame, length_ms: int = 60_000, slide_ms: int = 10_000) -> DataFrame:
+    """What `moving_average` gives, from `slice_sums` whose slices are as long as the windows' slide."""
+    starts = F.sequence(F.col("slice_start") - (length_ms - slide_ms), F.col("slice_start"), F.lit(slide_ms).cast("long"))
+    return (
+        slices.select("movie_id", F.explode(starts).alias("window_start"), "ratings", "total")
+        .groupBy("movie_id", "window_start")
+        .agg(F.sum("ratings").alias("ratings"), F.sum("total").alias("total"))
+        .select("movie_id", "window_start", "ratings", (F.col("total") / F.nullif(F.col("ratings"), F.lit(0))).alias("avg_rating"))
+    )
