@@ -63,6 +63,23 @@ def held_out_error(ratings: DataFrame) -> DataFrame:
     )
 
 
+def _highest(scores: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, position from 0, column) of each row's `top` highest finite scores, ties to the smaller column.
+
+    Only scores that reach a row's `top`-th highest are sorted, not the whole catalogue.
+    """
+    if scores.shape[1] > top:
+        least = np.partition(scores, scores.shape[1] - top, axis=1)[:, -top, None]
+        row, column = np.nonzero((scores >= least) & (scores > -np.inf))
+    else:
+        row, column = np.nonzero(scores > -np.inf)
+    order = np.lexsort((column, -scores[row, column], row))
+    row, column = row[order], column[order]
+    position = np.arange(len(row)) - np.searchsorted(row, row)
+    kept = position < top
+    return row[kept], position[kept], column[kept]
+
+
 def best_unrated(ratings: DataFrame, learned: Factors, movies: DataFrame, top: int = TOP) -> DataFrame:
     """(user_id, position, movie_id, predicted): each user's `top` catalogue movies without a rating by them.
 
@@ -83,9 +100,7 @@ def best_unrated(ratings: DataFrame, learned: Factors, movies: DataFrame, top: i
                 for row, seen in enumerate(users["seen"]):
                     known = at[seen[seen < len(at)]]
                     scores[row, known[known >= 0]] = -np.inf
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :top]
-                row, position = np.nonzero(np.take_along_axis(scores, best, axis=1) > -np.inf)
-                chosen = best[row, position]
+                row, position, chosen = _highest(scores, top)
                 yield pd.DataFrame({"user_id": users["user_id"].to_numpy()[row], "position": position + 1, "movie_id": movie_ids[chosen], "predicted": mean + scores[row, chosen].astype(float)})
 
     seen = ratings.groupBy("user_id", F.col("user_no").alias("id")).agg(F.collect_set("movie_no").alias("seen"))  # no more than there are movies
