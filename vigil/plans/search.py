@@ -108,8 +108,10 @@ def write_postings(post: DataFrame, index_dir: str) -> str:
     """Write postings as a new index version partitioned by field.
 
     A reindex writes the next version; readers switch to it only once it is
-    committed, so the old index is replaced as a whole.
+    committed, so the old index is replaced as a whole.  A row has many words, so the
+    postings are dealt out anew by word, in parts of even size, before they are sorted.
     """
+    post = post.hint("rebalance", F.col("field"), F.col("term"))
     return write_version(post, index_dir, partition_by=["field"], sort_within=["field", "term"])
 
 
