@@ -19,3 +19,10 @@ def test_postings_of_a_word_lie_together(spark, tmp_path):
     written = spark.read.parquet(search.write_postings(S.postings(_log(spark)), str(tmp_path)))
     files = written.where("field <> 'userid'").select("field", "term", F.input_file_name().alias("file")).distinct()
     assert {r["count"] for r in files.groupBy("field", "term").count().collect()} == {1}
+
+
+def test_two_word_search_reads_postings_that_lie_together(spark, tmp_path):
+    written = spark.read.parquet(search.write_postings(S.postings(_log(spark)), str(tmp_path)))
+    hits = written.where("field = 'errorstring' AND term = 'timed'").select(F.input_file_name()).distinct()
+    assert hits.count() == 1
+    assert S.rows_with_terms(written, search.POSTINGS_QUERY).count() == 40
