@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from vigil.operators import search as S
-from vigil.plans import search
+from vigil.plans import search, textindex
 
 
 def _log(spark):
@@ -26,3 +26,15 @@ def test_two_word_search_reads_postings_that_lie_together(spark, tmp_path):
     hits = written.where("field = 'errorstring' AND term = 'timed'").select(F.input_file_name()).distinct()
     assert hits.count() == 1
     assert S.rows_with_terms(written, search.POSTINGS_QUERY).count() == 40
+
+
+def test_index_parts_are_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def term(i: int) -> str:
+        computed.add(1)
+        return f"w{i}"
+
+    rows = spark.range(0, 40, 1, 4).select(F.lit("t").alias("table_name"), F.lit("f").alias("field"), F.udf(term, "string").asNondeterministic()("id").alias("term"))
+    assert textindex._write(rows, str(tmp_path / "part"), ["term"]).count() == 40
+    assert computed.value == 40

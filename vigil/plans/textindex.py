@@ -46,9 +46,13 @@ def _row_keys(df: DataFrame, table: str) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
-    """Write rows by table and field in ranges of `order`; a value with very many rows spans several files."""
-    ranges = ["table_name", "field", *order]
-    df.repartitionByRange(*ranges).sortWithinPartitions(*ranges).write.partitionBy("table_name", "field").parquet(path)
+    """Write rows by table and field, each file in `order`; a value with very many rows spans several files.
+
+    Rows are dealt out by the first column of `order` in parts of even size, which, unlike cutting
+    ranges, needs no earlier pass over the rows.
+    """
+    dealt = df.hint("rebalance", *[F.col(c) for c in ("table_name", "field", order[0])])
+    dealt.sortWithinPartitions("table_name", "field", *order).write.partitionBy("table_name", "field").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -70,7 +74,7 @@ def build(tables: dict[str, DataFrame], index_dir: str, wildcards: bool = True)
         values = _write(reduce(DataFrame.unionByName, held), f"{folder}/values", ["value", *ROW])
         distinct = values.select("table_name", "field", "value").distinct()
         _write(distinct.withColumn("gram", F.explode(ngrams(F.col("value"), GRAM))), f"{folder}/grams", ["gram", "value"])
-    write_version(spark.createDataFrame([(folder,)], "folder string"), f"{index_dir}/current")
+    write_version(spark.range(1).select(F.lit(folder).alias("folder")), f"{index_dir}/current")
 
 
 class Index:
