@@ -38,3 +38,9 @@ def test_index_parts_are_computed_once(spark, tmp_path):
     rows = spark.range(0, 40, 1, 4).select(F.lit("t").alias("table_name"), F.lit("f").alias("field"), F.udf(term, "string").asNondeterministic()("id").alias("term"))
     assert textindex._write(rows, str(tmp_path / "part"), ["term"]).count() == 40
     assert computed.value == 40
+
+
+def test_values_of_all_fields_come_from_one_pass(spark):
+    values = S.field_values(_log(spark).withColumn("doctype", F.lit(None).cast("string")), ("doctype", "errorcode", "useragent"))
+    assert {(r["field"], r["value"]) for r in values.collect()} == {("errorcode", "Hang"), ("useragent", "Agent/1")}
+    assert values._jdf.queryExecution().executedPlan().toString().count("Range (") == 1

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.text import deletions, matches_wildcard, ngrams
 from vigil.operators.keyed import latest
-from vigil.operators.search import SEARCH_FIELDS, postings
+from vigil.operators.search import SEARCH_FIELDS, field_values, postings
 from vigil.plans import current as cur
 from vigil.plans import search
 from vigil.sinks.store import new_run_dir, read_versioned, write_version
@@ -67,9 +67,9 @@ def build(tables: dict[str, DataFrame], index_dir: str, wildcards: bool = True)
     _write(short.select("table_name", "field", "term", F.explode(deletions(F.col("term"))).alias("form")), f"{folder}/near", ["form", "term"])
     if wildcards:
         held = [
-            _row_keys(rows.select(*KEYS[t], F.col(f).alias("value")), t).where("value IS NOT NULL").select(F.lit(t).alias("table_name"), F.lit(f).alias("field"), "value", *ROW)
+            _row_keys(field_values(rows, WILDCARD_FIELDS[t], KEYS[t]), t).select(F.lit(t).alias("table_name"), "field", "value", *ROW)
             for t, rows in tables.items()
-            for f in WILDCARD_FIELDS[t]
+            if WILDCARD_FIELDS[t]
         ]
         values = _write(reduce(DataFrame.unionByName, held), f"{folder}/values", ["value", *ROW])
         distinct = values.select("table_name", "field", "value").distinct()
