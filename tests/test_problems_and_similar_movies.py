@@ -69,3 +69,14 @@ def test_a_user_who_rated_everything_is_split_without_losing_pairs(spark, monkey
         expected |= {(m, i + 1, other, n) for i, (_, other, n) in enumerate(sorted(scored)[:4])}
     got = similar.most_similar(ratings, top=4, min_common_users=2)
     assert {(r.movie_id, r.position, r.similar_id, r.common_users) for r in got.collect()} == expected
+
+
+def test_pairs_of_movies_are_summed_where_they_are_made(spark, monkeypatch):
+    rows = [(u, m, float(1 + (u * m) % 5)) for u in range(8) for m in range(12) if (u + m) % 3] + [(None, m, 5.0) for m in range(12)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    in_one_part = similar.most_similar(ratings, top=4, min_common_users=2).collect()
+    monkeypatch.setattr(similar, "PAIRS", 20)
+    in_many_parts = similar.most_similar(ratings, top=4, min_common_users=2)
+    assert len(in_one_part) == 48 and set(in_many_parts.collect()) == set(in_one_part)
+    # Lists of ratings are shuffled, not the pairs made of them.
+    assert "hashpartitioning(low" not in in_many_parts._jdf.queryExecution().executedPlan().toString()

@@ -11,22 +11,38 @@ from vigil.sinks.store import new_run_dir, write_version
 TOP = 10
 MIN_COMMON_USERS = 5
 PARTNERS = 500
+PAIRS = 5_000_000
 
 
-def _rated_together(ratings: DataFrame) -> DataFrame:
-    """(low, high, dot, common_users) for every two movies that some user rated both, low < high.
+def _rated_together(ratings: DataFrame, min_common_users: int) -> DataFrame:
+    """(low, high, dot, common_users, squares) for every two movies that `min_common_users` users rated both, low < high.
 
-    A user's ratings are paired in slices of about `PARTNERS` first movies, so a user who rated the whole
-    catalogue is spread over tasks.  Pairs are summed before they are shuffled.
+    `squares` is the product of the two movies' sums of squared ratings.  Movies are dealt into parts of
+    about `PAIRS` pairs.  A part gets its movies' ratings by user, each with the user's other ratings, so
+    lists of ratings are shuffled and a pair is made, summed and judged in one task.  A user's other
+    ratings come in slices of about `PARTNERS`, so a user who rated the whole catalogue is spread over tasks.
     """
-    slices = ratings.groupBy("user_id").agg(F.ceil(F.count("*") / PARTNERS).cast("int").alias("slices"))
-    sliced = ratings.join(slices, "user_id")
-    lows = sliced.select("user_id", F.pmod(F.xxhash64("movie_id"), F.col("slices")).cast("int").alias("slice"), F.col("movie_id").alias("low"), F.col("rating").alias("a"))
-    highs = sliced.select("user_id", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("movie_id").alias("high"), F.col("rating").alias("b"))
+    movies = ratings.groupBy("movie_id").agg(F.sum(F.col("rating") * F.col("rating")).alias("squares"), F.count("*").alias("users"))
+    rated = ratings.join(movies.where(F.col("users") >= min_common_users), "movie_id").select("user_id", F.struct("movie_id", "rating", "squares").alias("rated"))
+    users = rated.where("user_id IS NOT NULL").groupBy("user_id").agg(F.count("*").alias("n"))
+    pairs = users.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+    parts = 1 + int(pairs // PAIRS)
+
+    movie = F.xxhash64("rated.movie_id")
+    sliced = rated.join(users.select("user_id", F.ceil(F.col("n") / PARTNERS).cast("int").alias("slices")), "user_id")
+    firsts = (
+        sliced.groupBy("user_id", "slices", F.pmod(movie, F.lit(parts)).cast("int").alias("part")).agg(F.collect_list("rated").alias("firsts"))
+        .select("user_id", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "part", "firsts", F.array_min("firsts.movie_id").alias("least"))
+    )
+    others = sliced.groupBy("user_id", F.pmod(movie, F.col("slices")).cast("int").alias("slice")).agg(F.collect_list("rated").alias("others"))
+    lists = firsts.join(others, ["user_id", "slice"]).select("part", "firsts", F.filter("others", lambda other: other["movie_id"] > F.col("least")).alias("others"))
     return (
-        lows.join(highs, ["user_id", "slice"]).where("low < high")
-        .groupBy("low", "high")
-        .agg(F.sum(F.col("a") * F.col("b")).alias("dot"), F.count("*").alias("common_users"))
+        lists.where(F.size("others") > 0).repartitionById(parts, F.col("part"))
+        .select("part", F.explode("firsts").alias("a"), "others").select("part", "a", F.explode("others").alias("b"))
+        .where("a.movie_id < b.movie_id")
+        .groupBy("part", F.col("a.movie_id").alias("low"), F.col("b.movie_id").alias("high"))
+        .agg(F.sum(F.col("a.rating") * F.col("b.rating")).alias("dot"), F.count("*").alias("common_users"), F.max(F.col("a.squares") * F.col("b.squares")).alias("squares"))
+        .where(F.col("common_users") >= min_common_users)
     )
 
 
@@ -36,12 +52,9 @@ def most_similar(ratings: DataFrame, top: int = TOP, min_common_users: int = MIN
     Similarity is the dot product of two movies' ratings over their common users, divided by the lengths
     of both rating vectors.  Movies with fewer than `min_common_users` common users are not compared.
     """
-    lengths = ratings.groupBy("movie_id").agg(F.sum(F.col("rating") * F.col("rating")).alias("squares"))
     pairs = (
-        _rated_together(ratings).where(F.col("common_users") >= min_common_users)
-        .join(lengths.select(F.col("movie_id").alias("low"), F.col("squares").alias("low_squares")), "low")
-        .join(lengths.select(F.col("movie_id").alias("high"), F.col("squares").alias("high_squares")), "high")
-        .withColumn("divisor", F.sqrt(F.col("low_squares") * F.col("high_squares")))
+        _rated_together(ratings, min_common_users)
+        .withColumn("divisor", F.sqrt("squares"))
         .where("divisor > 0")
         .withColumn("similarity", F.col("dot") / F.col("divisor"))
     )
