@@ -44,3 +44,20 @@ def test_values_of_all_fields_come_from_one_pass(spark):
     values = S.field_values(_log(spark).withColumn("doctype", F.lit(None).cast("string")), ("doctype", "errorcode", "useragent"))
     assert {(r["field"], r["value"]) for r in values.collect()} == {("errorcode", "Hang"), ("useragent", "Agent/1")}
     assert values._jdf.queryExecution().executedPlan().toString().count("Range (") == 1
+
+
+def test_search_through_postings_sorts_only_the_rows_it_finds(spark, tmp_path):
+    # Made-up rows: u2's match was overwritten, u3's came with the later write.
+    writes = [("u1", "timed out", 1), ("u2", "timed out", 2), ("u2", "lost", 3), ("u3", "lost", 4), ("u3", "Timed out", 5), ("u4", None, 6)]
+    rows = spark.createDataFrame(writes, "userid string, errorstring string, write_seq long")
+    rows = rows.withColumns({"createdtime": F.timestamp_seconds(F.lit(0)), "doctype": F.lit("Word"), "errorcode": F.lit("Hang"), "useragent": F.lit("Agent/1")})
+    rows.write.parquet(str(tmp_path / "error_log.parquet"))
+    found = search.search_postings(spark, str(tmp_path))
+    assert {(r["userid"], r["errorstring"]) for r in found.collect()} == {("u1", "timed out"), ("u3", "Timed out")}
+
+    def plan(df) -> str:  # parents stand above the steps they read from
+        return df._jdf.queryExecution().sparkPlan().toString()
+
+    assert plan(found).index("Window [") < plan(found).index("LeftSemi")
+    to_index = plan(search.rows_to_index(spark, str(tmp_path)))
+    assert to_index.rindex("WindowGroupLimit") < to_index.index("Exchange")

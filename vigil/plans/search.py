@@ -115,9 +115,18 @@ def write_postings(post: DataFrame, index_dir: str) -> str:
     return write_version(post, index_dir, partition_by=["field"], sort_within=["field", "term"])
 
 
+def rows_to_index(spark: SparkSession, root: str) -> DataFrame:
+    """The whole current crash log, for an index of all its texts.
+
+    Its rows are dealt out by key before the current ones are chosen, so no task sorts all the
+    texts of the file part it reads.
+    """
+    return cur.current(read_table(spark, root, "error_log").repartition(*KEYS["error_log"]), "error_log", cur.ERROR_LOG)
+
+
 def postings_of_log(spark: SparkSession, root: str) -> DataFrame:
     """Index the whole current crash log and read the new index back."""
-    path = write_postings(S.postings(cur.error_log_current(spark, root)), new_run_dir(spark, "postings"))
+    path = write_postings(S.postings(rows_to_index(spark, root)), new_run_dir(spark, "postings"))
     return spark.read.parquet(path).select("field", "term", "userid", "createdtime")
 
 
@@ -125,12 +134,12 @@ def search_postings(spark: SparkSession, root: str) -> DataFrame:
     """Rows holding 'timed' in errorstring and 'word' in doctype, found through the index.
 
     The index is built and written first; each condition then reads one field's
-    partition, and the matching keys are joined back to the current rows.
+    partition, and current rows are chosen among the writes of the matching keys only.
     """
-    log = cur.error_log_current(spark, root)
-    path = write_postings(S.postings(log), new_run_dir(spark, "postings"))
+    path = write_postings(S.postings(rows_to_index(spark, root)), new_run_dir(spark, "postings"))
     keys = S.rows_with_terms(spark.read.parquet(path), POSTINGS_QUERY)
-    return log.join(keys, ["userid", "createdtime"], "left_semi").select(*LOG_COLUMNS)
+    found = read_table(spark, root, "error_log").join(keys, KEYS["error_log"], "left_semi")
+    return cur.current(found, "error_log", LOG_COLUMNS)
 
 
 def error_message_search(spark: SparkSession, root: str, term: str = MESSAGE_TERM) -> DataFrame:
