@@ -61,3 +61,12 @@ def test_search_through_postings_sorts_only_the_rows_it_finds(spark, tmp_path):
     assert plan(found).index("Window [") < plan(found).index("LeftSemi")
     to_index = plan(search.rows_to_index(spark, str(tmp_path)))
     assert to_index.rindex("WindowGroupLimit") < to_index.index("Exchange")
+
+
+def test_letters_are_tallied_from_one_row_per_value(spark):
+    # Made-up texts: repeated, empty, missing and without any letter a to z.
+    texts = [("aab", "u1"), ("aab", "u1"), ("", "u2"), (None, None), ("ÄB 12 é", "u3"), ("ßa\nb", None)]
+    tallies = S.letter_term_tallies(spark.createDataFrame(texts, "errorstring string, userid string"), ("errorstring", "userid"))
+    assert {tuple(r) for r in tallies.collect()} == {("errorstring", "a", 5, 3), ("errorstring", "b", 3, 3), ("userid", "u", 4, 4)}
+    sums = next(line for line in tallies._jdf.queryExecution().sparkPlan().toString().splitlines() if "partial_sum" in line)
+    assert "term" not in sums.split("functions=")[0]
