@@ -63,3 +63,17 @@ def test_words_near_long_and_short_ones(spark, tmp_path):
     for term in [*words, "a", "abcdefghijklmnopqrstuvwxy"]:
         expected = rows.where(has_fuzzy_word(F.col("error_msg"), term, 2)).select("error_id")
         assert rows_of(index.with_near_word("error_msgs", "error_msg", term)) == rows_of(expected)
+
+
+def test_trigrams_name_values_by_hash_and_patterns_tell_equal_hashes_apart(spark, tmp_path):
+    # Made-up agents: the first two have the same hash, others are repeated, empty, short or missing.
+    agents = ["Agent/189744", "Agent/248125", "Agent/248125", "Agent/1", "", "Ag", None]
+    rows = spark.createDataFrame([(str(i), a) for i, a in enumerate(agents)], "userid string, useragent string")
+    rows = rows.withColumns({"createdtime": F.timestamp_seconds(F.lit(0)), **{c: F.lit(None).cast("string") for c in ("doctype", "errorcode", "errorstring")}})
+    assert rows.where("useragent LIKE 'Agent/%'").select(F.hash("useragent")).distinct().count() == 2
+    textindex.build({"error_log": rows}, str(tmp_path))
+    index = textindex.Index(spark, str(tmp_path))
+    assert dict(index.part("grams").dtypes) == {"table_name": "string", "field": "string", "gram": "string", "value_hash": "int"}
+    for pattern in ("Agent/189744", "*248*", "Agent*", "*Agent*Agent*", "A?", "*", ""):
+        expected = rows.where(matches_wildcard(F.col("useragent"), pattern)).select(*KEY)
+        assert rows_of(index.with_pattern("error_log", "useragent", pattern)) == rows_of(expected)

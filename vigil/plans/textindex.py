@@ -6,7 +6,8 @@ An index is built as a whole and read by any number of searches.  It holds
   the few row groups with its words;
 - `terms`: the vocabulary with the number of rows per word;
 - `near`: each word under every form that lacks one or two characters, for misspelt words;
-- `values` and `grams`: the distinct values of short fields and the trigrams they hold, for wildcards.
+- `values` and `grams`: the rows that hold each value of short fields, and the trigrams of each
+  distinct value, which they name by its hash, for wildcards.
 
 Its folder is named in a versioned one-row table, so a reindex replaces all parts at once.  Keys of
 both tables stand in the same columns; those of the other table are NULL.
@@ -73,7 +74,9 @@ def build(tables: dict[str, DataFrame], index_dir: str, wildcards: bool = True)
         ]
         values = _write(reduce(DataFrame.unionByName, held), f"{folder}/values", ["value", *ROW])
         distinct = values.select("table_name", "field", "value").distinct()
-        _write(distinct.withColumn("gram", F.explode(ngrams(F.col("value"), GRAM))), f"{folder}/grams", ["gram", "value"])
+        # A value has about as many trigrams as characters, so its text isn't repeated with each of them.
+        grams = distinct.withColumn("value_hash", F.hash("value")).withColumn("gram", F.explode(ngrams(F.col("value"), GRAM))).drop("value")
+        _write(grams, f"{folder}/grams", ["gram", "value_hash"])
     write_version(spark.range(1).select(F.lit(folder).alias("folder")), f"{index_dir}/current")
 
 
@@ -117,18 +120,17 @@ class Index:
     def with_pattern(self, table: str, field: str, pattern: str) -> DataFrame:
         """Rows whose whole value of a short field matches a wildcard pattern ('*' any run, '?' one character).
 
-        A value that matches holds every trigram between the pattern's wildcards.  Only such values
-        are tested; a pattern without trigrams is tested on all distinct values.
+        A value that matches holds every trigram between the pattern's wildcards, so only rows whose
+        value has the hash of such a value can match.  Values may share a hash; the pattern decides.
         """
         runs = pattern.replace("?", "*").split("*")
         grams = {run[i : i + GRAM] for run in runs for i in range(len(run) - GRAM + 1)}
+        rows = self.part("values", table, field)
         if grams:
             held = self.part("grams", table, field).where(F.col("gram").isin(list(grams)))
-            values = held.groupBy("value").agg(F.count("*").alias("held")).where(F.col("held") == len(grams))
-        else:
-            values = self.part("values", table, field).select("value").distinct()
-        matching = values.where(matches_wildcard(F.col("value"), pattern)).select("value")
-        return self.part("values", table, field).join(matching, "value", "left_semi").select(*KEYS[table])
+            likely = held.groupBy("value_hash").agg(F.count("*").alias("held")).where(F.col("held") >= len(grams))
+            rows = rows.withColumn("value_hash", F.hash("value")).join(likely, "value_hash", "left_semi")
+        return rows.where(matches_wildcard(F.col("value"), pattern)).select(*KEYS[table])
 
 
 def indexed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
